@@ -75,7 +75,13 @@ def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test R squared, reliability and the next-day prediction, in one row."""
-    fc = _fit(spark, data_dir)
+    return forecast_summary_of(joined_lines(spark, data_dir))
+
+
+def forecast_summary_of(joined: DataFrame) -> DataFrame:
+    """``forecast_summary`` over given joined lines."""
+    spark = joined.sparkSession
+    fc = forecast.fit_sales_forecast(joined)
     m = {r["is_test"]: r["r2"] for r in forecast.forecast_summary_metrics(fc).collect()}
     nxt = forecast.next_day_forecast(fc).first()
     train, test = m.get(False), m.get(True)
@@ -97,7 +103,13 @@ def segment_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _segmentation(spark: SparkSession, data_dir: str):
-    feats = segment_features(spark, data_dir)
+    return segmentation_of(joined_lines(spark, data_dir))
+
+
+def segmentation_of(joined: DataFrame):
+    """(features, curve, fitted segmentation) over given joined lines."""
+    shared_dir(joined.sparkSession)
+    feats = segments.scaled_rfm(customers.rfm(joined)).checkpoint()
     curve = segments.wcss_curve(feats)
     k = segments.choose_k(curve, limit=segments.distinct_points(feats))
     return feats, curve, segments.segment_customers(feats, k)
@@ -155,8 +167,13 @@ def segmentation_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- lifetime value ----------------------------------------------------------------------
 
 def _clv(spark: SparkSession, data_dir: str) -> clv.LifetimeValue:
-    shared_dir(spark)
-    feats = customers.clv_features(customers.clv_lines(joined_lines(spark, data_dir))).checkpoint()
+    return clv_of(joined_lines(spark, data_dir))
+
+
+def clv_of(joined: DataFrame) -> clv.LifetimeValue:
+    """The fitted lifetime-value model over given joined lines."""
+    shared_dir(joined.sparkSession)
+    feats = customers.clv_features(customers.clv_lines(joined)).checkpoint()
     return clv.clv_predict(feats)
 
 

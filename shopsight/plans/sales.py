@@ -195,30 +195,9 @@ def kpi_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.kpi_by_month(clean_lines(spark, data_dir))
 
 
-def _number_text(c, is_count: bool):
-    if is_count:
-        return c.cast("bigint").cast("string")
-    text = c.cast("decimal(38,2)").cast("string")
-    return F.regexp_replace(text, r"(\.[0-9])0$", "$1")
-
-
 def kpi_report_rows(spark: SparkSession, data_dir: str, start=START, end=END) -> DataFrame:
     """The KPI block of the report as seven labelled text rows: the date range, then the KPIs."""
-    s, e = filters._as_date(start), filters._as_date(end)
-    k = kpis.kpi_summary(clean_lines(spark, data_dir), s, e)
-    labels = [("Total Sales", "total_sales", False), ("Gross Profit Margin", "margin_pct", False),
-              ("Total Customers", "total_customers", True),
-              ("Customer Frequency", "customer_frequency", False),
-              ("Average Order Value", "average_order_value", False),
-              ("Avg Days Between Purchases", "avg_days_between", False)]
-    header = f"Starting Date: {s:%d-%m-%Y} and Ending Date: {e:%d-%m-%Y}"
-    rows = [F.struct(F.lit(1).alias("pos"), F.lit("DATE RANGE").alias("label"),
-                     F.lit(header).alias("value"))]
-    for i, (label, col, is_count) in enumerate(labels, start=2):
-        value = F.coalesce(_number_text(F.col(col), is_count), F.lit("N/A"))
-        rows.append(F.struct(F.lit(i).alias("pos"), F.lit(label).alias("label"),
-                             value.alias("value")))
-    return k.select(F.inline(F.array(*rows))).orderBy("pos")
+    return kpis.kpi_report_rows(clean_lines(spark, data_dir), start, end)
 
 
 # ---- period reports ----------------------------------------------------------------------
