@@ -33,6 +33,7 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit(spark: SparkSession, data_dir: str) -> forecast.SalesForecast:
+    shared_dir(spark)
     return forecast.fit_sales_forecast(joined_lines(spark, data_dir))
 
 
@@ -81,6 +82,7 @@ def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_summary_of(joined: DataFrame) -> DataFrame:
     """``forecast_summary`` over given joined lines."""
     spark = joined.sparkSession
+    shared_dir(spark)
     fc = forecast.fit_sales_forecast(joined)
     m = {r["is_test"]: r["r2"] for r in forecast.forecast_summary_metrics(fc).collect()}
     nxt = forecast.next_day_forecast(fc).first()
