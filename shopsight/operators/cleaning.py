@@ -65,7 +65,7 @@ def fill_values(df: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> D
     for c in list(numeric) + list(text):
         aggs.append(F.count(F.col(c)).alias(f"n__{c}"))
     for c in numeric:
-        aggs.append(F.avg(F.col(c).cast(MONEY)).cast("double").alias(f"mean__{c}"))
+        aggs.append(F.avg(F.col(c).cast("double")).alias(f"mean__{c}"))
     one = df.agg(*aggs)
     rows = [F.struct(F.lit(c).alias("column"), F.lit("mean").alias("method"),
                      F.col(f"mean__{c}").alias("mean_value"),

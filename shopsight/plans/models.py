@@ -54,7 +54,7 @@ def sales_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out = out_dir or job_dir(spark, "sales_forecast")
     fc = _fit(spark, data_dir)
     fc.save(out)
-    fc.predictions().write.mode("overwrite").parquet(f"{out}/predictions")
+    fc.predictions().write.mode("errorifexists").parquet(f"{out}/predictions")
     return spark.read.parquet(f"{out}/predictions")
 
 
@@ -137,7 +137,7 @@ def customer_segmentation(spark: SparkSession, data_dir: str, out_dir: str | Non
     out = out_dir or job_dir(spark, "customer_segmentation")
     _, _, seg = _segmentation(spark, data_dir)
     (seg.customers.select("CustomerID", "Recency", "Frequency", "Monetary", "Segment")
-     .write.mode("overwrite").parquet(out))
+     .write.mode("errorifexists").parquet(out))
     return spark.read.parquet(out)
 
 
@@ -183,8 +183,8 @@ def clv_predict(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Predict lifetime value for every customer; persist the model and the scores."""
     out = out_dir or job_dir(spark, "clv_predict")
     fit = _clv(spark, data_dir)
-    fit.model.write().overwrite().save(f"{out}/model")
-    fit.scored.write.mode("overwrite").parquet(f"{out}/scored")
+    fit.model.write().save(f"{out}/model")
+    fit.scored.write.mode("errorifexists").parquet(f"{out}/scored")
     return spark.read.parquet(f"{out}/scored")
 
 

@@ -42,9 +42,9 @@ def star_clean_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     the clean table. Fill statistics are computed from the written typed table, so the
     join runs once. Returns the written clean table."""
     out = out_dir or job_dir(spark, "star_clean_load")
-    joined_lines(spark, data_dir).write.mode("overwrite").parquet(f"{out}/typed")
+    joined_lines(spark, data_dir).write.mode("errorifexists").parquet(f"{out}/typed")
     typed = spark.read.parquet(f"{out}/typed")
-    cleaning.clean_sales(typed).write.mode("overwrite").parquet(f"{out}/clean")
+    cleaning.clean_sales(typed).write.mode("errorifexists").parquet(f"{out}/clean")
     return spark.read.parquet(f"{out}/clean")
 
 

@@ -3,6 +3,8 @@ cleaning, quarantine, and the upsert into a stored sales-line table."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,27 +55,27 @@ def upload_clean_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     the typed table, fill nulls from it and write the clean table. Returns the clean table."""
     out = out_dir or job_dir(spark, "upload_clean_load")
     raw = read_upload_rows(spark, data_dir)
-    schema.column_match_report(spark, raw.columns).write.mode("overwrite").parquet(f"{out}/match")
+    schema.column_match_report(spark, raw.columns).write.mode("errorifexists").parquet(f"{out}/match")
     std = schema.standardize_columns(raw)
     uploads.require_keys(std)
-    uploads.type_upload(std).write.mode("overwrite").parquet(f"{out}/typed")
+    uploads.type_upload(std).write.mode("errorifexists").parquet(f"{out}/typed")
     typed = spark.read.parquet(f"{out}/typed")
-    uploads.clean_upload(typed).write.mode("overwrite").parquet(f"{out}/clean")
+    uploads.clean_upload(typed).write.mode("errorifexists").parquet(f"{out}/clean")
     return spark.read.parquet(f"{out}/clean")
 
 
 def upload_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write upload rows that cannot serve as sales lines, with reasons; return that table."""
     out = out_dir or job_dir(spark, "upload_quarantine")
-    uploads.quarantine(standardized_rows(spark, data_dir)).write.mode("overwrite").parquet(out)
+    uploads.quarantine(standardized_rows(spark, data_dir)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
-def _committed_versions(spark: SparkSession, table_dir: str) -> DataFrame | None:
+def _commit_log(spark: SparkSession, table_dir: str) -> list:
     try:
-        return spark.read.parquet(f"{table_dir}/_log")
+        return spark.read.parquet(f"{table_dir}/_log").collect()
     except AnalysisException:
-        return None
+        return []
 
 
 def apply_uploads(spark: SparkSession, typed: DataFrame, table_dir: str,
@@ -81,33 +83,36 @@ def apply_uploads(spark: SparkSession, typed: DataFrame, table_dir: str,
     """Upsert typed upload rows into the stored table at ``table_dir``, one batch per
     ``batch_unit`` of ``uploaded_at``, oldest first.
 
-    Each batch writes a new version folder and then appends one row to the
-    ``_log`` table; only logged versions count. A stop between (or during)
-    batches is recovered by rerunning: logged batches are skipped and an
-    unlogged version is rewritten. Returns the latest stored version.
+    Each batch writes a new version folder with a fresh name and then appends one
+    row (batch, version, folder) to the ``_log`` table; only logged versions count.
+    A stop between or during batches is recovered by rerunning: logged batches are
+    skipped, and an interrupted batch is written again to a new folder (nothing is
+    deleted). Returns the latest logged version.
     """
     typed = typed.where(F.col("TransactionID").isNotNull())
     batch_key = F.date_format(F.date_trunc(batch_unit, "uploaded_at"), "yyyy-MM-dd HH:mm:ss")
     keyed = typed.withColumn("__batch", batch_key)
     keys = [r["__batch"] for r in keyed.select("__batch").distinct().orderBy("__batch").collect()]
-    log = _committed_versions(spark, table_dir)
-    done = {r["batch"]: r["version"] for r in log.collect()} if log is not None else {}
-    version = max(done.values(), default=0)
+    log = _commit_log(spark, table_dir)
+    done = {r["batch"] for r in log}
+    latest = max(log, key=lambda r: r["version"], default=None)
+    version, folder = (latest["version"], latest["folder"]) if latest else (0, None)
     for key in keys:
         if key in done:
             continue
-        stored = (spark.read.parquet(f"{table_dir}/v{version}") if version else None)
-        if stored is not None:
-            stored = uploads.with_types(stored, typed.schema)
+        stored = None
+        if folder is not None:
+            stored = uploads.with_types(spark.read.parquet(folder), typed.schema)
         batch = keyed.where(F.col("__batch") == key).drop("__batch")
         merged = uploads.merge_uploads(stored, batch)
         version += 1
-        merged.write.mode("overwrite").parquet(f"{table_dir}/v{version}")
-        (spark.createDataFrame([(key, version)], "batch string, version int")
+        folder = f"{table_dir}/v{version}-{uuid.uuid4().hex}"
+        merged.write.mode("errorifexists").parquet(folder)
+        (spark.createDataFrame([(key, version, folder)], "batch string, version int, folder string")
          .write.mode("append").parquet(f"{table_dir}/_log"))
-    if version == 0:
+    if folder is None:
         return spark.createDataFrame([], typed.schema)
-    return uploads.with_types(spark.read.parquet(f"{table_dir}/v{version}"), typed.schema)
+    return uploads.with_types(spark.read.parquet(folder), typed.schema)
 
 
 def upload_merge(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:

@@ -1,14 +1,19 @@
 """Idempotent sinks for streaming aggregations.
 
-``foreachBatch`` writes each micro-batch's updated rows to ``batch_id=<n>``
-under the table folder, overwriting that folder. A batch replayed after a
-failure carries the same id and the same rows (its offsets are logged in the
-checkpoint before it runs), so a replay rewrites, never duplicates. Readers
-take, per key, the row of the highest batch id.
+``foreachBatch`` writes each micro-batch's updated rows to
+``batch_id=<n>/attempt=<id>`` under the table folder. A batch replayed after a
+failure carries the same id and the same rows (its offsets and the state it
+starts from are fixed in the checkpoint before it runs), so every complete
+attempt of a batch holds the same rows; a crashed attempt leaves only
+uncommitted temporary files, which readers skip. Readers take, per key, the
+row of the highest batch id, so replays never double-count and nothing is
+ever deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +23,16 @@ from pyspark.sql import functions as F
 def batch_upsert(table_dir: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each batch's rows under ``batch_id=<id>``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+        attempt = uuid.uuid4().hex
+        batch.write.mode("errorifexists").parquet(
+            f"{table_dir}/batch_id={batch_id}/attempt={attempt}")
     return write
 
 
 def latest_by_key(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> DataFrame:
     """The current table: per key, the row written by the latest batch."""
     rows = spark.read.parquet(table_dir)
-    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
+    values = [c for c in rows.columns if c not in keys and c not in ("batch_id", "attempt")]
+    order = F.struct(F.col("batch_id"), F.col("attempt"))
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), order).alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])

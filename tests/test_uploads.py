@@ -83,3 +83,16 @@ def test_clean_upload_fills_measures_and_text_but_not_ids_or_dates(spark):
     clean = {r.row_no: r for r in uploads.clean_upload(typed).collect()}
     assert clean[1].CustomerID is None and clean[1].Date is None
     assert clean[1].FinalAmount == 10.0 and clean[1].Quantity == 2.0
+
+
+def test_upsert_recovers_after_stop_and_rerun_changes_nothing(spark, data_root, tmp_path):
+    from shopsight.plans import uploads as upload_jobs
+    typed = upload_jobs.typed_rows(spark, f"{data_root}/sf0.001")
+    table = str(tmp_path / "stored")
+    early = typed.where(F.col("uploaded_at") < F.lit(dt.datetime(2023, 1, 1)))
+    upload_jobs.apply_uploads(spark, early, table)           # stopped after the early batches
+    resumed = _sorted(upload_jobs.apply_uploads(spark, typed, table))
+    again = _sorted(upload_jobs.apply_uploads(spark, typed, table))
+    one_pass = _sorted(upload_jobs.apply_uploads(spark, typed, str(tmp_path / "one_pass")))
+    assert resumed == again == one_pass
+    assert one_pass == _sorted(uploads.latest_upload_rows(typed))
