@@ -51,7 +51,7 @@ def _typed(spark, rows):
 
 
 def _sorted(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def test_merge_keeps_latest_upload_and_is_idempotent(spark):
