@@ -104,7 +104,8 @@ def latest_upload_rows(rows: DataFrame) -> DataFrame:
                .agg(F.max(F.struct("uploaded_at", "source_file")).alias("w"))
                .select("TransactionID", F.col("w.uploaded_at").alias("uploaded_at"),
                        F.col("w.source_file").alias("source_file")))
-    return keyed.join(winners, ["TransactionID", "uploaded_at", "source_file"], "left_semi")
+    return (keyed.join(winners, ["TransactionID", "uploaded_at", "source_file"], "left_semi")
+            .select(*rows.columns))
 
 
 def merge_uploads(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
