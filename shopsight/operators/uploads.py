@@ -117,8 +117,9 @@ def merge_uploads(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     if stored is None:
         return latest_upload_rows(batch)
     uploads = batch.select("source_file", "uploaded_at").distinct()
-    kept = stored.join(uploads, ["source_file", "uploaded_at"], "left_anti")
-    return latest_upload_rows(kept.unionByName(batch.select(*stored.columns)))
+    kept = (stored.join(uploads, ["source_file", "uploaded_at"], "left_anti")
+            .select(*batch.columns))
+    return latest_upload_rows(kept.unionByName(batch))
 
 
 def with_types(df: DataFrame, schema: T.StructType) -> DataFrame:
