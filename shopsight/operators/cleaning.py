@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopsight.functions.exprs import MONEY, numeric_text, parse_sale_time
+from shopsight.functions.exprs import numeric_text, parse_sale_time, plain_number
 
 # Columns of the joined sales lines filled with their whole-table mean / most frequent value.
 MEAN_FILLED = ["Quantity", "DiscountPercent", "FinalAmount", "CostPrice", "SellingPrice",
@@ -211,3 +211,43 @@ def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
         out = out.unionByName(p)
     return out.select("table_name", "column", "data_type", F.col("rows").cast("bigint"),
                       F.col("non_null").cast("bigint"))
+
+
+def type_by_roles(df: DataFrame, roles: dict[str, str]) -> DataFrame:
+    """Convert columns by role: ids to text, datetimes to zone-less timestamps (text parsed
+    strictly), numerics to doubles (text as plain numbers), categoricals unchanged.
+    Columns are ordered ids, numerics, categoricals, datetimes."""
+    kinds = dict(df.dtypes)
+
+    def convert(c: str) -> Column:
+        col, role = F.col(f"`{c}`"), roles.get(c, "categorical")
+        if role == "id":
+            return col.cast("string").alias(c)
+        if role == "datetime":
+            return (parse_sale_time(col) if kinds[c] == "string"
+                    else col.cast("timestamp_ntz")).alias(c)
+        if role == "numeric":
+            return (plain_number(col) if kinds[c] == "string" else col.cast("double")).alias(c)
+        return col.alias(c)
+
+    order = {"id": 0, "numeric": 1, "categorical": 2, "datetime": 3}
+    cols = sorted(df.columns, key=lambda c: order.get(roles.get(c, "categorical"), 2))
+    return df.select(*[convert(c) for c in cols])
+
+
+def clean_by_roles(df: DataFrame, overrides: dict[str, str] | None = None,
+                   date_threshold: float = 0.8,
+                   numeric_threshold: float = 0.5) -> tuple[DataFrame, DataFrame]:
+    """Infer column roles from names and content, type the columns, then fill nulls:
+    numerics with their mean, categoricals with their mode; ids and datetimes keep nulls.
+
+    Returns ``(typed, clean)``. ``overrides`` maps column names to roles and wins over
+    inference. One aggregation infers every role.
+    """
+    roles = {r["column"]: r["role"]
+             for r in column_roles(df, date_threshold, numeric_threshold).collect()}
+    roles.update(overrides or {})
+    typed = type_by_roles(df, roles)
+    numeric = [c for c in typed.columns if roles.get(c) == "numeric"]
+    text = [c for c in typed.columns if roles.get(c, "categorical") == "categorical"]
+    return typed, impute(typed, numeric, text)

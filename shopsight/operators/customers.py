@@ -26,11 +26,14 @@ def rfm(joined: DataFrame) -> DataFrame:
     """Recency, frequency and monetary value per non-null customer.
 
     snapshot = latest non-null ``Date`` over all lines + 1 day (one global
-    aggregate). Recency = whole days from the customer's latest date to the
+    aggregate). Without a ``FinalAmount`` column, spend is ``Quantity * unit price``. Recency = whole days from the customer's latest date to the
     snapshot (null without dates); Frequency = distinct orders; Monetary = exact
     sum of ``FinalAmount`` (0 if none).
     """
-    require_columns(joined, ["CustomerID", "TransactionID", "Date", "FinalAmount"], "rfm")
+    require_columns(joined, ["CustomerID", "TransactionID", "Date"], "rfm")
+    if "FinalAmount" not in joined.columns:
+        price = unit_price_column(joined)
+        joined = joined.withColumn("FinalAmount", F.col("Quantity") * F.col(price))
     latest = joined.agg(F.max("Date").alias("d")).first()["d"]
     per = (joined.where(F.col("CustomerID").isNotNull()).groupBy("CustomerID")
            .agg(F.max("Date").alias("__last"),

@@ -117,7 +117,7 @@ def column_match_report(spark: SparkSession, headers: Sequence[str],
 def derive_final_amount(df: DataFrame) -> DataFrame:
     """Add ``FinalAmount = SellingPrice * Quantity * (1 - DiscountPercent / 100)`` when the
     export has no amount column; null where an input is null."""
-    if "FinalAmount" in df.columns:
+    if "FinalAmount" in df.columns or not {"SellingPrice", "Quantity", "DiscountPercent"} <= set(df.columns):
         return df
     amount = F.col("SellingPrice") * F.col("Quantity") * (1 - F.col("DiscountPercent") / 100)
     return df.withColumn("FinalAmount", amount)
@@ -127,7 +127,7 @@ def derive_discount_percent(df: DataFrame, base: str = "CostPrice") -> DataFrame
     """Add ``DiscountPercent`` relative to ``base`` price when the export has none:
     ``(base * Quantity - FinalAmount) / (base * Quantity) * 100``, null where an input is
     null or the base amount is 0 (profitable lines come out negative)."""
-    if "DiscountPercent" in df.columns:
+    if "DiscountPercent" in df.columns or not {base, "Quantity", "FinalAmount"} <= set(df.columns):
         return df
     gross = F.col(base) * F.col("Quantity")
     pct = F.try_divide(gross - F.col("FinalAmount"), F.nullif(gross, F.lit(0.0))) * 100

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shopsight.operators import cleaning, schema, uploads
 from shopsight.session import job_dir
+from shopsight.sources import csv as csv_source
 from shopsight.sources.tables import read_upload_rows
 
 
@@ -21,9 +22,14 @@ def standardized_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upload rows under standard names, typed, nulls kept."""
-    std = standardized_rows(spark, data_dir)
+    return type_standardized(standardized_rows(spark, data_dir))
+
+
+def type_standardized(std: DataFrame) -> DataFrame:
+    """Check the keys, type the columns, and derive an absent amount or discount column
+    from the others."""
     uploads.require_keys(std)
-    return uploads.type_upload(std)
+    return schema.derive_discount_percent(schema.derive_final_amount(uploads.type_upload(std)))
 
 
 def column_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,14 +62,26 @@ def upload_clean_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = out_dir or job_dir(spark, "upload_clean_load")
     raw = read_upload_rows(spark, data_dir)
     schema.column_match_report(spark, raw.columns).write.mode("errorifexists").parquet(f"{out}/match")
-    std = schema.standardize_columns(raw)
-    uploads.require_keys(std)
-    uploads.type_upload(std).write.mode("errorifexists").parquet(f"{out}/typed")
+    return _load_standardized(spark, schema.standardize_columns(raw), out)
+
+
+def _load_standardized(spark: SparkSession, std: DataFrame, out: str) -> DataFrame:
+    type_standardized(std).write.mode("errorifexists").parquet(f"{out}/typed")
     typed = spark.read.parquet(f"{out}/typed")
     uploads.clean_upload(typed).write.mode("errorifexists").parquet(f"{out}/clean")
     return spark.read.parquet(f"{out}/clean")
 
 
+def load_csv_exports(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
+    """Load raw CSV export files end to end: read them as text (missing-value tokens to
+    null), map headers (writing the match report), type, derive absent amounts, write the
+    typed table, fill nulls and write the clean table. Returns the clean table."""
+    out = out_dir or job_dir(spark, "load_csv_exports")
+    raw = csv_source.read_sales_csv(spark, csv_path)
+    schema.column_match_report(spark, raw.columns).write.mode("errorifexists").parquet(f"{out}/match")
+    return _load_standardized(spark, schema.standardize_columns(raw), out)
+
+
 def upload_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write upload rows that cannot serve as sales lines, with reasons; return that table."""
     out = out_dir or job_dir(spark, "upload_quarantine")

@@ -83,3 +83,20 @@ def test_purchase_gaps_use_floor_of_elapsed_days(lines):
     gaps = sorted((r.Date.day, r.DaysBetween) for r in kpis.purchase_gaps(lines).collect()
                   if r.DaysBetween is not None)
     assert gaps == [(1, 0), (11, 10), (12, 0)]
+
+
+def test_gaps_between_orders(lines):
+    r = kpis.kpi_summary(lines, per_order=True).first()
+    assert r.avg_days_between == 5.0  # C1's orders: 01-01 00:00, 01-11 23:00, 01-12 01:00
+
+
+def test_null_key_counts_anonymous_lines_as_one_customer(spark, lines):
+    anon = spark.createDataFrame([(None, None, 9, "Tape", "Care", 1.0, 1.0, 0.5, 0.0, 1.0)],
+                                 "TransactionID string, CustomerID string, ProductID bigint, "
+                                 "ProductName string, Category string, Quantity double, "
+                                 "SellingPrice double, CostPrice double, DiscountPercent double, "
+                                 "FinalAmount double").withColumn(
+        "Date", F.to_timestamp_ntz(F.lit("2025-02-01 00:00:00")))
+    both = lines.unionByName(anon)
+    assert kpis.kpi_summary(both).first().total_customers == 3
+    assert kpis.kpi_summary(both, null_key="nan").first().total_customers == 4

@@ -96,3 +96,36 @@ def test_upsert_recovers_after_stop_and_rerun_changes_nothing(spark, data_root,
     one_pass = _sorted(upload_jobs.apply_uploads(spark, typed, str(tmp_path / "one_pass")))
     assert resumed == again == one_pass
     assert one_pass == _sorted(uploads.latest_upload_rows(typed))
+
+
+def test_roles_type_and_clean_an_unknown_export(spark):
+    from shopsight.operators.cleaning import clean_by_roles
+    # Made-up export: order ids, a mostly numeric text column, a date column, a category.
+    rows = [(f"O{i}", str(i % 7) if i % 5 else "junk", f"2024-01-{i % 28 + 1:02d}" if i % 6 else None,
+             "x" if i % 3 else None) for i in range(40)]
+    df = spark.createDataFrame(rows, "OrderID string, units string, sold_on string, kind string")
+    typed, clean = clean_by_roles(df)
+    assert typed.columns == ["OrderID", "units", "kind", "sold_on"]
+    assert dict(typed.dtypes) == {"OrderID": "string", "units": "double", "kind": "string",
+                                  "sold_on": "timestamp_ntz"}
+    got = clean.agg(F.count("units"), F.count("kind"), F.count("sold_on")).first()
+    assert (got[0], got[1], got[2]) == (40, 40, 33)
+
+
+def test_csv_exports_load_end_to_end(spark, tmp_path):
+    from shopsight.plans.uploads import load_csv_exports
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    # Made-up export file with quoted commas, a doubled quote and a line break in a note.
+    (folder / "shop_01.csv").write_text(
+        'TXN_ID,cust_id,transaction_date,qty,sell_price,discount_rate,store_note\n'
+        'T1,C1,2024-01-05,2,10,0,"bag, fee ""waived"""\n'
+        'T2,C2,01/06/2024, 3 ,5,10,"two\nlines"\n'
+        'T3,,N/A,junk,4,0,\n')
+    clean = load_csv_exports(spark, str(folder), str(tmp_path / "out"))
+    got = {r.TransactionID: r for r in clean.collect()}
+    assert got["T1"].FinalAmount == 20.0 and got["T2"].FinalAmount == 13.5
+    assert got["T1"].store_note == 'bag, fee "waived"' and got["T2"].store_note == "two\nlines"
+    assert got["T3"].CustomerID is None and got["T3"].Date is None
+    assert got["T3"].Quantity == 2.5
+    assert {r.source_file for r in got.values()} == {"shop_01.csv"}
