@@ -85,25 +85,48 @@ def fill_values(df: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> D
                     F.col("null_count").cast("bigint").alias("null_count")))
 
 
+def _wide_modes(df: DataFrame, text: Sequence[str]) -> DataFrame:
+    """One row with the mode of each text column (see ``modes``)."""
+    long = modes(df, text)
+    return long.agg(*[F.max(F.when(F.col("column") == c, F.col("mode_value"))).alias(c)
+                      for c in text])
+
+
 def impute(df: DataFrame, numeric: Sequence[str], text: Sequence[str],
            values: DataFrame | None = None) -> DataFrame:
     """Fill nulls: numeric columns with their mean, text columns with their mode.
 
-    The fill values (one small row per column) are collected and applied as
-    literals; columns without any non-null value stay null. Column order and all
-    other values are unchanged; no row is dropped.
+    Without ``values``, the fill values come from two scalar subqueries over ``df``
+    (a struct of means, a struct of modes), each computed once per query; one that a
+    downstream query never reads is pruned, so a job using only measures never
+    computes the text modes. With ``values`` (rows as produced by
+    ``fill_values``), those values are collected and used as literals. Columns without
+    any non-null value stay null; order and all other values are unchanged; no row is
+    dropped.
     """
-    stats = (values if values is not None else fill_values(df, numeric, text)).collect()
-    fills = {}
-    for r in stats:
-        value = r["mean_value"] if r["method"] == "mean" else r["mode_value"]
-        if value is not None:
-            fills[r["column"]] = value
     kinds = dict(df.dtypes)
+    numeric = [c for c in numeric if c in kinds]
+    text = [c for c in text if c in kinds]
+    if values is not None:
+        fills = {}
+        for r in values.collect():
+            value = r["mean_value"] if r["method"] == "mean" else r["mode_value"]
+            if value is not None:
+                fills[r["column"]] = F.lit(value)
+    else:
+        fills = {}
+        if numeric:
+            means = df.agg(F.struct(*[F.avg(F.col(c).cast("double")).alias(c)
+                                      for c in numeric]).alias("m")).scalar()
+            fills.update({c: means.getField(c) for c in numeric})
+        if text:
+            wide = _wide_modes(df, text)
+            found = wide.select(F.struct(*text).alias("m")).scalar()
+            fills.update({c: found.getField(c) for c in text})
     out = []
     for c in df.columns:
         if c in fills:
-            out.append(F.coalesce(F.col(c), F.lit(fills[c]).cast(kinds[c])).alias(c))
+            out.append(F.coalesce(F.col(c), fills[c].cast(kinds[c])).alias(c))
         else:
             out.append(F.col(c))
     return df.select(*out)
@@ -236,18 +259,73 @@ def type_by_roles(df: DataFrame, roles: dict[str, str]) -> DataFrame:
 
 
 def clean_by_roles(df: DataFrame, overrides: dict[str, str] | None = None,
-                   date_threshold: float = 0.8,
-                   numeric_threshold: float = 0.5) -> tuple[DataFrame, DataFrame]:
+                   date_threshold: float = 0.8, numeric_threshold: float = 0.5,
+                   demote_below: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Infer column roles from names and content, type the columns, then fill nulls:
     numerics with their mean, categoricals with their mode; ids and datetimes keep nulls.
 
     Returns ``(typed, clean)``. ``overrides`` maps column names to roles and wins over
-    inference. One aggregation infers every role.
+    inference. With ``demote_below``, numeric columns with fewer distinct values become
+    categorical. One aggregation infers every role.
     """
     roles = {r["column"]: r["role"]
              for r in column_roles(df, date_threshold, numeric_threshold).collect()}
+    if demote_below is not None:
+        typed0 = type_by_roles(df, roles)
+        roles = demote_low_cardinality(typed0, roles, demote_below)
     roles.update(overrides or {})
     typed = type_by_roles(df, roles)
     numeric = [c for c in typed.columns if roles.get(c) == "numeric"]
     text = [c for c in typed.columns if roles.get(c, "categorical") == "categorical"]
     return typed, impute(typed, numeric, text)
+
+
+def detect_datetime_columns(df: DataFrame, threshold: float = 0.8) -> list[str]:
+    """Columns that hold sale times: temporal columns, and text columns of which at least
+    ``threshold`` of the non-null values parse (see ``parse_sale_time``)."""
+    return [r["column"] for r in column_shares(df).collect()
+            if r["date_share"] is not None and r["date_share"] >= threshold
+            and not is_id_column(r["column"])]
+
+
+def coerce_datetimes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Parse the given text columns into zone-less timestamps; failures become null."""
+    kinds = dict(df.dtypes)
+    return df.withColumns({c: parse_sale_time(F.col(c)) if kinds[c] == "string"
+                           else F.col(c).cast("timestamp_ntz") for c in columns})
+
+
+def coerce_numerics(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Convert the given columns to doubles; text that is not a plain number becomes null."""
+    kinds = dict(df.dtypes)
+    return df.withColumns({c: plain_number(F.col(c)) if kinds[c] == "string"
+                           else F.col(c).cast("double") for c in columns})
+
+
+def normalize_keys(df: DataFrame, keys: Sequence[str] = ("TransactionID", "CustomerID")) -> DataFrame:
+    """Cast order and customer keys to text; nulls stay null (they are not one customer)."""
+    return df.withColumns({k: F.col(k).cast("string") for k in keys if k in df.columns})
+
+
+def impute_mean(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Fill nulls of numeric columns with the whole-table mean."""
+    return impute(df, columns, [])
+
+
+def impute_mode(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Fill nulls of text columns with the most frequent value, smallest on ties."""
+    return impute(df, [], columns)
+
+
+def demote_low_cardinality(df: DataFrame, roles: dict[str, str], limit: int = 10) -> dict[str, str]:
+    """Roles with every numeric column of fewer than ``limit`` distinct values turned
+    categorical, so it is filled by its mode and is not used as a model feature."""
+    numeric = [c for c, r in roles.items() if r == "numeric"]
+    if not numeric:
+        return dict(roles)
+    report = low_cardinality_columns(df, numeric, limit).collect()
+    out = dict(roles)
+    for r in report:
+        if r["demoted"]:
+            out[r["column"]] = "categorical"
+    return out

@@ -78,3 +78,10 @@ def duplicate_master_keys(products: DataFrame, customers: DataFrame) -> DataFram
     """Master ids that multiply joined lines because they occur on several rows."""
     return (duplicate_keys(products, "ProductID", "product_master")
             .unionByName(duplicate_keys(customers, "CustomerID", "customer_master")))
+
+
+def attach_product_names(df: DataFrame, sales: DataFrame) -> DataFrame:
+    """Left-join the distinct ``(ProductID, ProductName)`` pairs of ``sales`` to ``df``;
+    an id carrying two names yields two rows."""
+    names = sales.select("ProductID", "ProductName").distinct()
+    return df.join(names, "ProductID", "left")

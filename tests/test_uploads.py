@@ -129,3 +129,29 @@ def test_csv_exports_load_end_to_end(spark, tmp_path):
     assert got["T3"].CustomerID is None and got["T3"].Date is None
     assert got["T3"].Quantity == 2.5
     assert {r.source_file for r in got.values()} == {"shop_01.csv"}
+
+
+def test_detect_and_coerce_helpers(spark):
+    from shopsight.operators import cleaning
+    # 16 of 20 parse as dates (datetime), 15 of 20 do not reach the 80% threshold.
+    a = [f"2024-01-{i + 1:02d}" for i in range(16)] + ["x"] * 4
+    b = [f"2024-01-{i + 1:02d}" for i in range(15)] + ["x"] * 5
+    df = spark.createDataFrame(list(zip(a, b)), "a string, b string")
+    assert cleaning.detect_datetime_columns(df) == ["a"]
+    typed = cleaning.coerce_numerics(cleaning.coerce_datetimes(df, ["a"]), ["b"])
+    assert dict(typed.dtypes) == {"a": "timestamp_ntz", "b": "double"}
+
+
+def test_numeric_share_rule_and_demotion(spark):
+    from shopsight.operators import cleaning
+    # 11 of 20 rows numeric (numeric), 10 of 20 (categorical); nulls count in the denominator.
+    x = [str(i) for i in range(11)] + [None] * 9
+    y = [str(i) for i in range(10)] + [None] * 10
+    df = spark.createDataFrame(list(zip(x, y)), "x string, y string")
+    roles = {r.column: r.role for r in cleaning.column_roles(df).collect()}
+    assert roles == {"x": "numeric", "y": "categorical"}
+    nine = spark.createDataFrame([(float(i % 9), float(i % 10)) for i in range(30)], "p double, q double")
+    assert cleaning.demote_low_cardinality(nine, {"p": "numeric", "q": "numeric"}) == \
+        {"p": "categorical", "q": "numeric"}
+    filled = cleaning.impute_mode(spark.createDataFrame([("b",), ("a",), ("b",), ("a",), (None,)], "c string"), ["c"])
+    assert sorted(r.c for r in filled.collect()) == ["a", "a", "a", "b", "b"]
