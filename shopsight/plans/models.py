@@ -112,9 +112,9 @@ def segmentation_of(joined: DataFrame):
     """(features, curve, fitted segmentation) over given joined lines."""
     shared_dir(joined.sparkSession)
     feats = segments.scaled_rfm(customers.rfm(joined)).checkpoint()
-    curve = segments.wcss_curve(feats)
-    k = segments.choose_k(curve, limit=segments.distinct_points(feats))
-    return feats, curve, segments.segment_customers(feats, k)
+    sw = segments.sweep(feats)
+    k = segments.choose_k(sw.curve, limit=sw.distinct)
+    return feats, sw.curve, segments.segment_customers(feats, k, initial=sw.centres.get(k))
 
 
 def wcss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,10 +125,9 @@ def wcss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of segments at the elbow of the curve (3 when there is none)."""
-    feats = segment_features(spark, data_dir)
-    curve = segments.wcss_curve(feats)
-    elbow = segments.kneedle_elbow(curve)
-    k = segments.choose_k(curve, limit=segments.distinct_points(feats))
+    sw = segments.sweep(segment_features(spark, data_dir))
+    elbow = segments.kneedle_elbow(sw.curve)
+    k = segments.choose_k(sw.curve, limit=sw.distinct)
     return spark.createDataFrame([(k, elbow is not None)], "k int, elbow_found boolean")
 
 
