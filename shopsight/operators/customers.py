@@ -26,9 +26,10 @@ def rfm(joined: DataFrame) -> DataFrame:
     """Recency, frequency and monetary value per non-null customer.
 
     snapshot = latest non-null ``Date`` over all lines + 1 day (one global
-    aggregate). Without a ``FinalAmount`` column, spend is ``Quantity * unit price``. Recency = whole days from the customer's latest date to the
+    aggregate). Recency = whole days from the customer's latest date to the
     snapshot (null without dates); Frequency = distinct orders; Monetary = exact
-    sum of ``FinalAmount`` (0 if none).
+    sum of ``FinalAmount`` (0 if none). Without a ``FinalAmount`` column, spend is
+    ``Quantity * unit price``.
     """
     require_columns(joined, ["CustomerID", "TransactionID", "Date"], "rfm")
     if "FinalAmount" not in joined.columns:

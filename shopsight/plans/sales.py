@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopsight.operators import approx, cleaning, customers, filters, joins, kpis, quality, reports
 from shopsight.session import job_dir

@@ -69,3 +69,33 @@ def test_plans_have_no_python_udf_and_push_date_filters(spark, data_root):
     for job in (sales.kpi_summary, sales.customer_purchase_gaps, sales.top_products_by_period):
         p = _plan(job(spark, f"{data_root}/odd"))
         assert "EvalPython" not in p and "PythonUDF" not in p
+
+
+def test_large_masters_use_sort_merge_join_with_skew_split(spark, data_root):
+    """Beyond the broadcast size limit the join is a sort-merge join, and adaptive
+    execution splits the hot walk-in customer's partition; results do not change."""
+    data = f"{data_root}/odd"
+    want = sorted(tuple(r) for r in sales.rfm(spark, data).collect())
+    keys = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k, v in keys.items():
+            spark.conf.set(k, v)
+        joined = sales.joined_lines(spark, data)
+        assert joined.collect()
+        plan = _plan(joined)  # the executed, final adaptive plan
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+        assert "skew=true" in plan
+        got = sorted(tuple(r) for r in sales.rfm(spark, data).collect())
+        assert got == want
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
