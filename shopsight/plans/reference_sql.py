@@ -290,26 +290,6 @@ SELECT * FROM (VALUES (1, 'Quantity'), (2, 'DiscountPercent'), (3, 'CostPrice'),
   (4, 'SellingPrice'), (5, 'StockQuantity'), (6, 'ReorderLevel')) t(pos, feature)
 """
 
-# ---- streams (their final tables equal these batch results) --------------------------------
-
-STREAMING_DAILY_SALES_SQL = """
-SELECT Date::DATE AS day, count(*)::BIGINT AS lines,
-       round_even(coalesce(sum(FinalAmount::DECIMAL(38,9)), 0), 2)::DOUBLE AS sales
-FROM purchase_lines WHERE Date IS NOT NULL GROUP BY 1
-"""
-STREAMING_RUNNING_KPIS_SQL = """
-SELECT round_even(coalesce(sum(FinalAmount::DECIMAL(38,9)), 0), 2)::DOUBLE AS total_sales,
-       count(DISTINCT CustomerID)::BIGINT AS customers, count(DISTINCT TransactionID)::BIGINT AS orders,
-       round_even((coalesce(sum(FinalAmount::DECIMAL(38,9)), 0) / count(DISTINCT TransactionID))::DECIMAL(38,9), 2)::DOUBLE AS average_order_value
-FROM purchase_lines
-"""
-STREAMING_CUSTOMER_STATE_SQL = """
-SELECT CustomerID, min(Date) AS first_date, max(Date) AS last_date,
-       count(DISTINCT TransactionID)::BIGINT AS orders, count(*)::BIGINT AS lines,
-       coalesce(sum(FinalAmount::DECIMAL(38,9)), 0)::DOUBLE AS spend
-FROM purchase_lines WHERE CustomerID IS NOT NULL GROUP BY CustomerID
-"""
-
 # ---- uploads -------------------------------------------------------------------------------
 
 _MATCHED = [("CustomerID", "cust_id"), ("CustomerType", None), ("AgeGroup", None),
@@ -332,27 +312,35 @@ _SALE_TIME = ("CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}
               "WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime({c}, '%Y-%m-%d') "
               "WHEN regexp_full_match({c}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN try_strptime({c}, '%m/%d/%Y') END")
 
-TYPED_UPLOADS_SQL = f"""
+def typed_uploads_sql(source: str = "upload_rows", metadata: str = "source_file, uploaded_at, row_no") -> str:
+    """SQL typing export rows of ``source`` under standard names (nulls kept)."""
+    return f"""
 SELECT TXN_ID AS TransactionID, cust_id AS CustomerID, sku AS ProductID,
        {_SALE_TIME.format(c='transaction_date')} AS Date,
        {_NUMBER.format(c='qty')} AS Quantity, {_NUMBER.format(c='sell_price')} AS SellingPrice,
        {_NUMBER.format(c='unit_cost')} AS CostPrice, {_NUMBER.format(c='discount_rate')} AS DiscountPercent,
        {_NUMBER.format(c='total_amount')} AS FinalAmount, item_name AS ProductName,
        product_type AS Category, payment_mode AS PaymentMethod, Customer_Name, store_note,
-       source_file, uploaded_at, row_no
-FROM upload_rows
+       {metadata}
+FROM {source}
 """
-UPLOAD_STREAM_LOAD_SQL = TYPED_UPLOADS_SQL
+
+
+TYPED_UPLOADS_SQL = typed_uploads_sql()
 
 _UPLOAD_COLS = ["TransactionID", "CustomerID", "ProductID", "Date", "Quantity", "SellingPrice",
                 "CostPrice", "DiscountPercent", "FinalAmount", "ProductName", "Category",
                 "PaymentMethod", "Customer_Name", "store_note", "source_file", "uploaded_at",
                 "row_no"]
-UPLOAD_CLEAN_LOAD_SQL = (
-    f"WITH typed AS ({TYPED_UPLOADS_SQL})\n" + _clean_select(
-        "typed", _UPLOAD_COLS,
+def clean_uploads_sql(typed_sql: str, cols=tuple(_UPLOAD_COLS)) -> str:
+    """SQL filling nulls of typed upload rows: means for measures, modes for non-id text."""
+    return f"WITH typed AS ({typed_sql})\n" + _clean_select(
+        "typed", list(cols),
         ["Quantity", "SellingPrice", "CostPrice", "DiscountPercent", "FinalAmount"],
-        ["ProductName", "Category", "PaymentMethod", "Customer_Name", "store_note", "source_file"]))
+        ["ProductName", "Category", "PaymentMethod", "Customer_Name", "store_note", "source_file"])
+
+
+UPLOAD_CLEAN_LOAD_SQL = clean_uploads_sql(TYPED_UPLOADS_SQL)
 
 DERIVE_FINAL_AMOUNT_SQL = f"""
 SELECT source_file, row_no, TransactionID,
@@ -386,16 +374,6 @@ SELECT * EXCLUDE (r) FROM (
   FROM ({TYPED_UPLOADS_SQL}) WHERE TransactionID IS NOT NULL) WHERE r = 1
 """
 
-_TOKENS = ", ".join(repr(t) for t in [
-    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
-    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"])
-_EXPORT = ["TXN_ID", "cust_id", "Customer_Name", "transaction_date", "sku", "item_name",
-           "product_type", "qty", "sell_price", "unit_cost", "discount_rate", "total_amount",
-           "payment_mode", "store_note"]
-READ_SALES_CSV_SQL = "SELECT source_file, " + ", ".join(
-    f"CASE WHEN {c} IN ({_TOKENS}) THEN NULL ELSE {c} END AS {c}" for c in _EXPORT
-) + " FROM upload_rows"
-
 REFERENCE_SQL: dict[str, str] = {
     "star_join": STAR_JOIN_SQL,
     "star_clean_load": CLEAN_LINES_SQL,
@@ -444,9 +422,4 @@ REFERENCE_SQL: dict[str, str] = {
     "upload_clean_load": UPLOAD_CLEAN_LOAD_SQL,
     "upload_quarantine": UPLOAD_QUARANTINE_SQL,
     "upload_merge": UPLOAD_MERGE_SQL,
-    "upload_stream_load": UPLOAD_STREAM_LOAD_SQL,
-    "read_sales_csv": READ_SALES_CSV_SQL,
-    "streaming_daily_sales": STREAMING_DAILY_SALES_SQL,
-    "streaming_running_kpis": STREAMING_RUNNING_KPIS_SQL,
-    "streaming_customer_state": STREAMING_CUSTOMER_STATE_SQL,
 }
