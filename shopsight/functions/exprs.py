@@ -44,8 +44,7 @@ def days_between(start: Column | str, end: Column | str) -> Column:
 
 def micros_since_epoch(ts: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00 of a zone-less timestamp."""
-    return F.timestamp_diff("MICROSECOND", F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"),
-                            _col(ts))
+    return F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), _col(ts))
 
 
 def money(c: Column | str) -> Column:

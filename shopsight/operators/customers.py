@@ -26,7 +26,7 @@ def rfm(joined: DataFrame) -> DataFrame:
     """Recency, frequency and monetary value per non-null customer.
 
     snapshot = latest non-null ``Date`` over all lines + 1 day (one global
-    aggregate). Recency = whole days from the customer's latest date to the
+    aggregate, as a scalar subquery). Recency = whole days from the customer's latest date to the
     snapshot (null without dates); Frequency = distinct orders; Monetary = exact
     sum of ``FinalAmount`` (0 if none). Without a ``FinalAmount`` column, spend is
     ``Quantity * unit price``.
@@ -35,16 +35,12 @@ def rfm(joined: DataFrame) -> DataFrame:
     if "FinalAmount" not in joined.columns:
         price = unit_price_column(joined)
         joined = joined.withColumn("FinalAmount", F.col("Quantity") * F.col(price))
-    latest = joined.agg(F.max("Date").alias("d")).first()["d"]
+    snapshot = joined.agg((F.max("Date") + F.expr("INTERVAL 1 DAY")).alias("s")).scalar()
     per = (joined.where(F.col("CustomerID").isNotNull()).groupBy("CustomerID")
            .agg(F.max("Date").alias("__last"),
                 F.count_distinct("TransactionID").alias("Frequency"),
                 F.coalesce(exact_sum("FinalAmount"), F.lit(0)).cast("double").alias("Monetary")))
-    if latest is None:
-        recency = F.lit(None).cast("bigint")
-    else:
-        snapshot = F.lit(latest).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
-        recency = days_between("__last", snapshot)
+    recency = days_between("__last", snapshot)
     return per.select("CustomerID", recency.alias("Recency"),
                       F.col("Frequency").cast("bigint"), "Monetary")
 

@@ -99,3 +99,19 @@ def test_large_masters_use_sort_merge_join_with_skew_split(spark, data_root):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_root):
+    data = f"{data_root}/odd"
+    jobs = (sales.rfm, sales.kpi_summary, sales.inventory_aging, sales.filter_period_week)
+
+    def run():
+        return [sorted((tuple(r) for r in job(spark, data).collect()), key=repr) for job in jobs]
+
+    want = run()
+    saved = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert run() == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", saved)
