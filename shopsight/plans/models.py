@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.models import clv, forecast, segments
+from shopsight.models import clv, forecast, prep, segments
 from shopsight.models.prep import select_numeric_features as numeric_features
 from shopsight.operators import customers
 from shopsight.plans.sales import joined_lines
@@ -60,8 +60,7 @@ def sales_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """R squared, MAE, MSE and RMSE of the forecast on its test lines."""
-    from shopsight.models.prep import regression_metrics as metrics
-    return metrics(_fit(spark, data_dir).predictions())
+    return prep.regression_metrics(_fit(spark, data_dir).predictions())
 
 
 def forecast_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
