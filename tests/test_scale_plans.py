@@ -115,3 +115,14 @@ def test_results_do_not_depend_on_session_time_zone(spark, data_root):
         assert run() == want
     finally:
         spark.conf.set("spark.sql.session.timeZone", saved)
+
+
+def test_monthly_and_category_totals_add_up_to_total_sales(spark, data_root):
+    from decimal import Decimal
+    data = f"{data_root}/odd"
+    total = sales.total_sales(spark, data).first().total_sales
+    by_cell = sales.category_monthly_margin(spark, data).collect()
+    by_month = sales.kpi_by_month(spark, data).collect()
+    cell_sum = sum(Decimal(str(r.Total_Revenue)) for r in by_cell)
+    assert float(cell_sum.quantize(Decimal("0.01"))) == total
+    assert abs(sum(r.total_sales for r in by_month) - total) < 0.01 * len(by_month)
