@@ -36,6 +36,11 @@ def build_session(master: str | None = None, app_name: str = "shopsight",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        # Streaming state (per-day totals, per-customer state, seen orders) lives in
+        # RocksDB on local disk and is checkpointed to the shared folder, so it can
+        # outgrow executor memory.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
