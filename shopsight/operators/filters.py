@@ -12,7 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopsight.functions.exprs import ts_ntz
+from shopsight.functions.exprs import date_lit, ts_ntz
+
+# Stored sales tables are partitioned by the first day of the sale month; filters on
+# such a table also constrain this column, so whole partitions are skipped.
+PARTITION_COLUMN = "sale_month"
 
 DEFAULT_START = dt.date(1980, 1, 1)
 DEFAULT_END = dt.date(2030, 1, 1)
@@ -29,6 +33,14 @@ def _as_date(value: dt.date | str | None) -> dt.date:
     return value
 
 
+def _prune(df: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
+    """On a table partitioned by sale month, keep only the months touching [lo, hi]."""
+    if PARTITION_COLUMN not in df.columns:
+        return df
+    return df.where((F.col(PARTITION_COLUMN) >= date_lit(lo.replace(day=1)))
+                    & (F.col(PARTITION_COLUMN) <= date_lit(hi.replace(day=1))))
+
+
 def filter_date_range(df: DataFrame, start: dt.date | str = DEFAULT_START,
                       end: dt.date | str = DEFAULT_END, whole_end_day: bool = False) -> DataFrame:
     """Lines with ``start 00:00 <= Date <= end 00:00``.
@@ -37,9 +49,9 @@ def filter_date_range(df: DataFrame, start: dt.date | str = DEFAULT_START,
     """
     lo, hi = _as_date(start), _as_date(end)
     if whole_end_day:
-        return df.where((F.col("Date") >= ts_ntz(lo))
-                        & (F.col("Date") < ts_ntz(hi + dt.timedelta(days=1))))
-    return df.where((F.col("Date") >= ts_ntz(lo)) & (F.col("Date") <= ts_ntz(hi)))
+        return _prune(df, lo, hi).where((F.col("Date") >= ts_ntz(lo))
+                                        & (F.col("Date") < ts_ntz(hi + dt.timedelta(days=1))))
+    return _prune(df, lo, hi).where((F.col("Date") >= ts_ntz(lo)) & (F.col("Date") <= ts_ntz(hi)))
 
 
 def drop_invalid_dates(df: DataFrame) -> DataFrame:
@@ -83,4 +95,5 @@ def period_condition(period: str, as_of: dt.date | str | None = None):
 
 def filter_period(df: DataFrame, period: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Lines of the reporting period ``period`` around ``as_of`` (default: today)."""
-    return df.where(period_condition(period, as_of))
+    lo, hi, _ = period_bounds(period, as_of)
+    return _prune(df, lo, hi).where(period_condition(period, as_of))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopsight.operators import approx, cleaning, customers, filters, joins, kpis, quality, reports
 from shopsight.session import job_dir
@@ -36,15 +37,30 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined_lines(spark, data_dir)
 
 
+def write_by_month(df: DataFrame, path: str) -> None:
+    """Write sales lines partitioned by sale month and clustered by sale time.
+
+    A range partitioning on (month, time) gives each task a contiguous stretch of
+    time, so each writes files for one or two months (not one per month per task),
+    and row groups come out ordered by ``Date`` for tight min/max statistics.
+    Lines without a sale time go to the null partition.
+    """
+    month = F.trunc("Date", "month").alias(filters.PARTITION_COLUMN)
+    (df.withColumn(filters.PARTITION_COLUMN, month)
+     .repartitionByRange(filters.PARTITION_COLUMN, "Date")
+     .write.mode("errorifexists").partitionBy(filters.PARTITION_COLUMN).parquet(path))
+
+
 def star_clean_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load and join the three tables, write the typed table, then fill nulls and write
-    the clean table. Fill statistics are computed from the written typed table, so the
-    join runs once. Returns the written clean table."""
+    the clean table, both partitioned by sale month (see ``write_by_month``). Fill
+    statistics are computed from the written typed table, so the join runs once.
+    Returns the written clean table (its columns, without the partition column)."""
     out = out_dir or job_dir(spark, "star_clean_load")
-    joined_lines(spark, data_dir).write.mode("errorifexists").parquet(f"{out}/typed")
-    typed = spark.read.parquet(f"{out}/typed")
-    cleaning.clean_sales(typed).write.mode("errorifexists").parquet(f"{out}/clean")
-    return spark.read.parquet(f"{out}/clean")
+    write_by_month(joined_lines(spark, data_dir), f"{out}/typed")
+    typed = spark.read.parquet(f"{out}/typed").drop(filters.PARTITION_COLUMN)
+    write_by_month(cleaning.clean_sales(typed), f"{out}/clean")
+    return spark.read.parquet(f"{out}/clean").select(*joins.SALES_COLUMNS)
 
 
 def imputation_values(spark: SparkSession, data_dir: str) -> DataFrame:
