@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shopsight.functions.exprs import MONEY, bround2
 from shopsight.sources.tables import PURCHASE_LINES
-from shopsight.streaming.sinks import batch_upsert, latest_by_key
+from shopsight.streaming.sinks import batch_upsert, latest_by_key, read_sink
 
 
 def read_purchase_stream(spark: SparkSession, source_dir: str,
@@ -60,7 +60,8 @@ def update_daily_sales(spark: SparkSession, source_dir: str, state_dir: str,
 
 def daily_sales_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """The stored daily sales table."""
-    t = latest_by_key(spark, f"{state_dir}/table", ["day"])
+    t = latest_by_key(spark, f"{state_dir}/table", ["day"],
+                      f"day date, lines bigint, sales {MONEY}")
     return t.select("day", F.col("lines").cast("bigint"),
                     bround2(F.coalesce("sales", F.lit(0))).alias("sales")).orderBy("day")
 
@@ -85,10 +86,13 @@ def update_running_kpis(spark: SparkSession, source_dir: str, state_dir: str,
 
 def running_kpis_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """The stored running totals as one row."""
-    totals = latest_by_key(spark, f"{state_dir}/totals", ["k"])
-    customers = spark.read.parquet(f"{state_dir}/customers").agg(
+    totals = latest_by_key(spark, f"{state_dir}/totals", ["k"],
+                           f"sales {MONEY}, lines bigint, k int")
+    totals = totals.agg(F.max("sales").alias("sales"))  # at most one row; one row when empty
+    customers = read_sink(spark, f"{state_dir}/customers", "CustomerID string").agg(
         F.count(F.lit(1)).alias("customers"))
-    orders = spark.read.parquet(f"{state_dir}/orders").agg(F.count(F.lit(1)).alias("orders"))
+    orders = read_sink(spark, f"{state_dir}/orders", "TransactionID string").agg(
+        F.count(F.lit(1)).alias("orders"))
     sales = F.coalesce(F.col("sales"), F.lit(0).cast(MONEY))
     return (totals.crossJoin(customers).crossJoin(orders)
             .select(bround2(sales).alias("total_sales"),
@@ -116,8 +120,11 @@ def update_customer_state(spark: SparkSession, source_dir: str, state_dir: str,
 
 def customer_state_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """The stored per-customer state."""
-    state = latest_by_key(spark, f"{state_dir}/state", ["CustomerID"])
-    orders = (spark.read.parquet(f"{state_dir}/orders").where(F.col("TransactionID").isNotNull())
+    state = latest_by_key(spark, f"{state_dir}/state", ["CustomerID"],
+                          f"CustomerID string, first_date timestamp_ntz, last_date timestamp_ntz, "
+                          f"lines bigint, spend {MONEY}")
+    orders = (read_sink(spark, f"{state_dir}/orders", "CustomerID string, TransactionID string")
+              .where(F.col("TransactionID").isNotNull())
               .groupBy("CustomerID").agg(F.count(F.lit(1)).alias("orders")))
     return (state.join(orders, "CustomerID", "left")
             .select("CustomerID", "first_date", "last_date",

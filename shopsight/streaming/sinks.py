@@ -16,8 +16,10 @@ import uuid
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def batch_upsert(table_dir: str) -> Callable[[DataFrame, int], None]:
@@ -29,9 +31,19 @@ def batch_upsert(table_dir: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def latest_by_key(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> DataFrame:
-    """The current table: per key, the row written by the latest batch."""
-    rows = spark.read.parquet(table_dir)
+def read_sink(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """Rows under ``path`` with the given schema; empty when nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def latest_by_key(spark: SparkSession, table_dir: str, keys: Sequence[str],
+                  schema: str) -> DataFrame:
+    """The current table: per key, the row written by the latest batch. ``schema`` lists
+    the stored columns (keys and values)."""
+    rows = read_sink(spark, table_dir, f"{schema}, batch_id bigint, attempt string")
     values = [c for c in rows.columns if c not in keys and c not in ("batch_id", "attempt")]
     order = F.struct(F.col("batch_id"), F.col("attempt"))
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), order).alias("v"))

@@ -9,9 +9,11 @@ input row is written exactly once across stops and restarts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shopsight.operators import schema, uploads
 from shopsight.sources.tables import UPLOAD_ROWS
+from shopsight.streaming.sinks import read_sink
 
 
 def update_upload_table(spark: SparkSession, source_dir: str, state_dir: str,
@@ -31,4 +33,10 @@ def update_upload_table(spark: SparkSession, source_dir: str, state_dir: str,
 
 def upload_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """The stored typed upload rows (only files committed by the sink)."""
-    return spark.read.parquet(f"{state_dir}/table")
+    return read_sink(spark, f"{state_dir}/table", typed_upload_schema(spark))
+
+
+def typed_upload_schema(spark: SparkSession) -> StructType:
+    """Schema of typed upload rows (derived from the typing projection, no data read)."""
+    empty = spark.createDataFrame([], UPLOAD_ROWS)
+    return uploads.type_upload(schema.standardize_columns(empty)).schema

@@ -102,3 +102,13 @@ def test_upload_stream_writes_each_row_once(spark, tmp_path):
     u2 = next(r for r in got if r.TransactionID == "U2")
     assert u2.Date is None and u2.Quantity is None and u2.CustomerID is None
     assert next(r for r in got if r.TransactionID == "U1").Quantity == 2.0
+
+
+def test_streams_over_an_empty_feed_give_empty_tables(spark, tmp_path):
+    src = str(tmp_path / "empty")
+    (tmp_path / "empty").mkdir()
+    assert purchases.update_daily_sales(spark, src, str(tmp_path / "a")).count() == 0
+    k = purchases.update_running_kpis(spark, src, str(tmp_path / "b")).first()
+    assert (k.total_sales, k.customers, k.orders, k.average_order_value) == (0.0, 0, 0, None)
+    assert purchases.update_customer_state(spark, src, str(tmp_path / "c")).count() == 0
+    assert upload_stream.update_upload_table(spark, src, str(tmp_path / "d")).count() == 0
