@@ -154,9 +154,12 @@ def gross_amount_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- KPIs --------------------------------------------------------------------------------
 
-def kpi_summary(spark: SparkSession, data_dir: str, start=START, end=END) -> DataFrame:
-    """The six headline KPIs over a date range."""
-    return kpis.kpi_summary(clean_lines(spark, data_dir), start, end)
+def kpi_summary(spark: SparkSession, data_dir: str, start=START, end=END,
+                per_order: bool = False, null_key: str | None = None) -> DataFrame:
+    """The six headline KPIs over a date range (gaps between orders with ``per_order``;
+    null ids counted as ``null_key`` when given)."""
+    return kpis.kpi_summary(clean_lines(spark, data_dir), start, end,
+                            per_order=per_order, null_key=null_key)
 
 
 def total_sales(spark: SparkSession, data_dir: str, start=START, end=END) -> DataFrame:

@@ -100,3 +100,14 @@ def test_null_key_counts_anonymous_lines_as_one_customer(spark, lines):
     both = lines.unionByName(anon)
     assert kpis.kpi_summary(both).first().total_customers == 3
     assert kpis.kpi_summary(both, null_key="nan").first().total_customers == 4
+
+
+def test_kpis_without_cost_column_are_null_only_where_cost_is_needed(lines):
+    r = kpis.kpi_summary(lines.drop("CostPrice")).first().asDict()
+    assert r["gross_profit"] is None and r["margin_pct"] is None
+    assert r["total_sales"] == 84.0 and r["total_customers"] == 3
+
+
+def test_kpis_need_date_and_keys(lines):
+    with pytest.raises(ValueError, match="TransactionID"):
+        kpis.kpi_summary(lines.drop("TransactionID"))
