@@ -37,16 +37,19 @@ def _fit(spark: SparkSession, data_dir: str) -> forecast.SalesForecast:
     return forecast.fit_sales_forecast(joined_lines(spark, data_dir))
 
 
+def _preparation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.fit_preparation(joined_lines(spark, data_dir)).table(spark)
+
+
 def impute_median_with_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training median of each feature and whether it gets a missing indicator."""
-    fc = _fit(spark, data_dir)
-    return (fc.prep_table().where(~F.col("feature").endswith("_missing"))
+    return (_preparation(spark, data_dir).where(~F.col("feature").endswith("_missing"))
             .select("feature", "train_median", "indicator"))
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training mean, population standard deviation and scale of each model column."""
-    return _fit(spark, data_dir).prep_table().select("feature", "train_mean", "train_std", "scale")
+    return _preparation(spark, data_dir).select("feature", "train_mean", "train_std", "scale")
 
 
 def sales_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
