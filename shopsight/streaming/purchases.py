@@ -30,16 +30,20 @@ def read_purchase_stream(spark: SparkSession, source_dir: str,
     return reader.parquet(source_dir)
 
 
-def _run(df: DataFrame, mode: str, checkpoint: str, *, foreach=None, path: str | None = None,
-         name: str | None = None) -> None:
+def _start(df: DataFrame, mode: str, checkpoint: str, *, foreach=None, path: str | None = None):
+    """Start a query that processes every file present and then stops."""
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    if name:
-        w = w.queryName(name)
     if foreach is not None:
         w = w.foreachBatch(foreach)
     else:
         w = w.format("parquet").option("path", path)
-    w.trigger(availableNow=True).start().awaitTermination()
+    return w.trigger(availableNow=True).start()
+
+
+def _run(*queries) -> None:
+    """Wait for queries started together (independent queries share the cluster)."""
+    for q in queries:
+        q.awaitTermination()
 
 
 def update_daily_sales(spark: SparkSession, source_dir: str, state_dir: str,
@@ -54,7 +58,8 @@ def update_daily_sales(spark: SparkSession, source_dir: str, state_dir: str,
              .groupBy(F.to_date("Date").alias("day"))
              .agg(F.count(F.lit(1)).alias("lines"),
                   F.sum(F.col("FinalAmount").cast(MONEY)).alias("sales")))
-    _run(daily, "update", f"{state_dir}/checkpoint", foreach=batch_upsert(f"{state_dir}/table"))
+    _run(_start(daily, "update", f"{state_dir}/checkpoint",
+                foreach=batch_upsert(f"{state_dir}/table")))
     return daily_sales_table(spark, state_dir)
 
 
@@ -73,14 +78,15 @@ def update_running_kpis(spark: SparkSession, source_dir: str, state_dir: str,
     lines = read_purchase_stream(spark, source_dir, max_files_per_trigger)
     totals = lines.agg(F.sum(F.col("FinalAmount").cast(MONEY)).alias("sales"),
                        F.count(F.lit(1)).alias("lines")).withColumn("k", F.lit(0))
-    _run(totals, "update", f"{state_dir}/checkpoint/totals",
-         foreach=batch_upsert(f"{state_dir}/totals"))
     customers = lines.where(F.col("CustomerID").isNotNull()).select("CustomerID") \
         .dropDuplicates(["CustomerID"])
-    _run(customers, "append", f"{state_dir}/checkpoint/customers", path=f"{state_dir}/customers")
     orders = lines.where(F.col("TransactionID").isNotNull()).select("TransactionID") \
         .dropDuplicates(["TransactionID"])
-    _run(orders, "append", f"{state_dir}/checkpoint/orders", path=f"{state_dir}/orders")
+    _run(_start(totals, "update", f"{state_dir}/checkpoint/totals",
+                foreach=batch_upsert(f"{state_dir}/totals")),
+         _start(customers, "append", f"{state_dir}/checkpoint/customers",
+                path=f"{state_dir}/customers"),
+         _start(orders, "append", f"{state_dir}/checkpoint/orders", path=f"{state_dir}/orders"))
     return running_kpis_table(spark, state_dir)
 
 
@@ -112,9 +118,10 @@ def update_customer_state(spark: SparkSession, source_dir: str, state_dir: str,
         F.min("Date").alias("first_date"), F.max("Date").alias("last_date"),
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.col("FinalAmount").cast(MONEY)).alias("spend"))
-    _run(state, "update", f"{state_dir}/checkpoint/state", foreach=batch_upsert(f"{state_dir}/state"))
     pairs = lines.select("CustomerID", "TransactionID").dropDuplicates(["CustomerID", "TransactionID"])
-    _run(pairs, "append", f"{state_dir}/checkpoint/orders", path=f"{state_dir}/orders")
+    _run(_start(state, "update", f"{state_dir}/checkpoint/state",
+                foreach=batch_upsert(f"{state_dir}/state")),
+         _start(pairs, "append", f"{state_dir}/checkpoint/orders", path=f"{state_dir}/orders"))
     return customer_state_table(spark, state_dir)
 
 
