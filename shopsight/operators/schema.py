@@ -61,6 +61,31 @@ STANDARD_ALIASES: dict[str, list[str]] = {
 
 STANDARD_COLUMNS = list(STANDARD_ALIASES)
 
+# Aliases added by the wider ("full") alias dictionary, lower-case, in priority order after
+# the standard ones; for FinalAmount, "total" and "amount" rank just before "netamount".
+_FULL_EXTRA: dict[str, list[str]] = {
+    "CustomerID": ["clientid", "client_id", "userid", "user_id", "customernumber",
+                   "customer_number", "customer_no", "customerno"],
+    "TransactionID": ["orderid", "order_id", "transactionnumber", "transaction_number"],
+    "Date": ["saledate", "sale_date", "orderdate", "order_date", "purchasedate", "purchase_date",
+             "dateoftransaction", "date_of_transaction"],
+    "Quantity": ["amount"],
+    "SellingPrice": ["price"],
+}
+
+
+def _full_profile() -> dict[str, list[str]]:
+    full = {k: list(v) for k, v in STANDARD_ALIASES.items()}
+    for std, extra in _FULL_EXTRA.items():
+        full[std] += extra
+    amounts = full["FinalAmount"]
+    at = amounts.index("netamount")
+    full["FinalAmount"] = amounts[:at] + ["total", "amount"] + amounts[at:]
+    return full
+
+
+FULL_ALIASES: dict[str, list[str]] = _full_profile()
+
 
 def match_headers(headers: Sequence[str],
                   aliases: Mapping[str, Sequence[str]] = STANDARD_ALIASES) -> dict[str, str | None]:

@@ -49,6 +49,7 @@ def test_segmentation_recovers_planted_groups_and_laws(spark):
     assert (np.diff(means) > 0).all()
     summary = segments.segment_summary(seg.customers).collect()
     assert sum(r.customers for r in summary) == len(pdf)
+    assert segments.reliability(segments.davies_bouldin(seg.customers))[1] == "Excellent"
 
 
 def test_pca_matches_numpy(spark):

@@ -111,3 +111,10 @@ def test_kpis_without_cost_column_are_null_only_where_cost_is_needed(lines):
 def test_kpis_need_date_and_keys(lines):
     with pytest.raises(ValueError, match="TransactionID"):
         kpis.kpi_summary(lines.drop("TransactionID"))
+
+
+def test_sales_from_discount_prefer_a_discount_column(lines):
+    base = kpis.total_sales_from_discount(lines).first().total_sales
+    assert base == 10 * 2 + 5 + 10 * 0.9 + 2.5 * 4 + 10 * 5 * 0.8 + 0
+    with_discount = lines.withColumn("Discount", F.lit(50.0))
+    assert kpis.total_sales_from_discount(with_discount).first().total_sales == 49.0  # 98 gross, half off

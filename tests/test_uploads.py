@@ -155,3 +155,12 @@ def test_numeric_share_rule_and_demotion(spark):
         {"p": "categorical", "q": "numeric"}
     filled = cleaning.impute_mode(spark.createDataFrame([("b",), ("a",), ("b",), ("a",), (None,)], "c string"), ["c"])
     assert sorted(r.c for r in filled.collect()) == ["a", "a", "a", "b", "b"]
+
+
+def test_full_alias_profile_maps_amount_to_quantity_only():
+    m = schema.match_headers(["Amount", "order_id", "Price"], schema.FULL_ALIASES)
+    assert m["Quantity"] == "Amount" and m["FinalAmount"] is None
+    assert m["TransactionID"] == "order_id" and m["SellingPrice"] == "Price"
+    assert schema.match_headers(["Amount"])["Quantity"] is None
+    assert schema.FULL_ALIASES["FinalAmount"].index("total") == \
+        schema.FULL_ALIASES["FinalAmount"].index("netamount") - 2
