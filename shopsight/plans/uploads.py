@@ -15,9 +15,11 @@ from shopsight.sources import csv as csv_source
 from shopsight.sources.tables import read_upload_rows
 
 
-def standardized_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upload rows under standard header names, still as text."""
-    return schema.standardize_columns(read_upload_rows(spark, data_dir))
+def standardized_rows(spark: SparkSession, data_dir: str,
+                      aliases=schema.STANDARD_ALIASES) -> DataFrame:
+    """Upload rows under standard header names, still as text (``aliases`` picks the alias
+    profile, e.g. ``schema.FULL_ALIASES``)."""
+    return schema.standardize_columns(read_upload_rows(spark, data_dir), aliases)
 
 
 def typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,14 +74,16 @@ def _load_standardized(spark: SparkSession, std: DataFrame, out: str) -> DataFra
     return spark.read.parquet(f"{out}/clean")
 
 
-def load_csv_exports(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
+def load_csv_exports(spark: SparkSession, csv_path: str, out_dir: str | None = None,
+                     aliases=schema.STANDARD_ALIASES) -> DataFrame:
     """Load raw CSV export files end to end: read them as text (missing-value tokens to
     null), map headers (writing the match report), type, derive absent amounts, write the
     typed table, fill nulls and write the clean table. Returns the clean table."""
     out = out_dir or job_dir(spark, "load_csv_exports")
     raw = csv_source.read_sales_csv(spark, csv_path)
-    schema.column_match_report(spark, raw.columns).write.mode("errorifexists").parquet(f"{out}/match")
-    return _load_standardized(spark, schema.standardize_columns(raw), out)
+    (schema.column_match_report(spark, raw.columns, aliases)
+     .write.mode("errorifexists").parquet(f"{out}/match"))
+    return _load_standardized(spark, schema.standardize_columns(raw, aliases), out)
 
 
 def upload_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
