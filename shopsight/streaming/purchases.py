@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 
 from shopsight.functions.exprs import MONEY, bround2
 from shopsight.sources.tables import PURCHASE_LINES
-from shopsight.streaming.sinks import batch_upsert, latest_by_key, read_sink
+from shopsight.streaming.sinks import batch_upsert, compact, latest_by_key, read_sink
+
+# Stored columns of the upserted stream tables.
+_DAILY = f"day date, lines bigint, sales {MONEY}"
+_TOTALS = f"sales {MONEY}, lines bigint, k int"
+_STATE = (f"CustomerID string, first_date timestamp_ntz, last_date timestamp_ntz, "
+          f"lines bigint, spend {MONEY}")
 
 
 def read_purchase_stream(spark: SparkSession, source_dir: str,
@@ -60,13 +66,13 @@ def update_daily_sales(spark: SparkSession, source_dir: str, state_dir: str,
                   F.sum(F.col("FinalAmount").cast(MONEY)).alias("sales")))
     _run(_start(daily, "update", f"{state_dir}/checkpoint",
                 foreach=batch_upsert(f"{state_dir}/table")))
+    compact(spark, f"{state_dir}/table", ["day"], _DAILY)
     return daily_sales_table(spark, state_dir)
 
 
 def daily_sales_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """The stored daily sales table."""
-    t = latest_by_key(spark, f"{state_dir}/table", ["day"],
-                      f"day date, lines bigint, sales {MONEY}")
+    t = latest_by_key(spark, f"{state_dir}/table", ["day"], _DAILY)
     return t.select("day", F.col("lines").cast("bigint"),
                     bround2(F.coalesce("sales", F.lit(0))).alias("sales")).orderBy("day")
 
@@ -87,13 +93,13 @@ def update_running_kpis(spark: SparkSession, source_dir: str, state_dir: str,
          _start(customers, "append", f"{state_dir}/checkpoint/customers",
                 path=f"{state_dir}/customers"),
          _start(orders, "append", f"{state_dir}/checkpoint/orders", path=f"{state_dir}/orders"))
+    compact(spark, f"{state_dir}/totals", ["k"], _TOTALS)
     return running_kpis_table(spark, state_dir)
 
 
 def running_kpis_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """The stored running totals as one row."""
-    totals = latest_by_key(spark, f"{state_dir}/totals", ["k"],
-                           f"sales {MONEY}, lines bigint, k int")
+    totals = latest_by_key(spark, f"{state_dir}/totals", ["k"], _TOTALS)
     totals = totals.agg(F.max("sales").alias("sales"))  # at most one row; one row when empty
     customers = read_sink(spark, f"{state_dir}/customers", "CustomerID string").agg(
         F.count(F.lit(1)).alias("customers"))
@@ -122,14 +128,13 @@ def update_customer_state(spark: SparkSession, source_dir: str, state_dir: str,
     _run(_start(state, "update", f"{state_dir}/checkpoint/state",
                 foreach=batch_upsert(f"{state_dir}/state")),
          _start(pairs, "append", f"{state_dir}/checkpoint/orders", path=f"{state_dir}/orders"))
+    compact(spark, f"{state_dir}/state", ["CustomerID"], _STATE)
     return customer_state_table(spark, state_dir)
 
 
 def customer_state_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """The stored per-customer state."""
-    state = latest_by_key(spark, f"{state_dir}/state", ["CustomerID"],
-                          f"CustomerID string, first_date timestamp_ntz, last_date timestamp_ntz, "
-                          f"lines bigint, spend {MONEY}")
+    state = latest_by_key(spark, f"{state_dir}/state", ["CustomerID"], _STATE)
     orders = (read_sink(spark, f"{state_dir}/orders", "CustomerID string, TransactionID string")
               .where(F.col("TransactionID").isNotNull())
               .groupBy("CustomerID").agg(F.count(F.lit(1)).alias("orders")))

@@ -39,12 +39,41 @@ def read_sink(spark: SparkSession, path: str, schema: str | StructType) -> DataF
         return spark.createDataFrame([], schema)
 
 
+def _snapshots(table_dir: str) -> str:
+    return f"{table_dir}__compacted"
+
+
 def latest_by_key(spark: SparkSession, table_dir: str, keys: Sequence[str],
                   schema: str) -> DataFrame:
     """The current table: per key, the row written by the latest batch. ``schema`` lists
-    the stored columns (keys and values)."""
+    the stored columns (keys and values).
+
+    Reads the newest snapshot written by ``compact`` plus only the batches after it
+    (a partition filter on ``batch_id``), so reads do not grow with the stream's age.
+    """
     rows = read_sink(spark, table_dir, f"{schema}, batch_id bigint, attempt string")
+    snaps = read_sink(spark, _snapshots(table_dir), f"{schema}, upto_batch bigint, attempt string")
+    upto = snaps.agg(F.max("upto_batch")).first()[0]
+    if upto is not None:
+        base = (snaps.where(F.col("upto_batch") == upto)
+                .withColumnRenamed("upto_batch", "batch_id").select(*rows.columns))
+        rows = base.unionByName(rows.where(F.col("batch_id") > upto))
     values = [c for c in rows.columns if c not in keys and c not in ("batch_id", "attempt")]
     order = F.struct(F.col("batch_id"), F.col("attempt"))
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), order).alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+def compact(spark: SparkSession, table_dir: str, keys: Sequence[str], schema: str) -> None:
+    """Write the current table as a snapshot covering every batch so far. Nothing is
+    deleted; later reads start from the snapshot, so older batch folders are not read."""
+    last = read_sink(spark, table_dir, f"{schema}, batch_id bigint, attempt string") \
+        .agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return
+    snaps = read_sink(spark, _snapshots(table_dir), f"{schema}, upto_batch bigint, attempt string")
+    if snaps.where(F.col("upto_batch") >= last).limit(1).count():
+        return
+    current = latest_by_key(spark, table_dir, keys, schema)
+    current.write.mode("errorifexists").parquet(
+        f"{_snapshots(table_dir)}/upto_batch={last}/attempt={uuid.uuid4().hex}")

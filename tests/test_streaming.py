@@ -112,3 +112,15 @@ def test_streams_over_an_empty_feed_give_empty_tables(spark, tmp_path):
     assert (k.total_sales, k.customers, k.orders, k.average_order_value) == (0.0, 0, 0, None)
     assert purchases.update_customer_state(spark, src, str(tmp_path / "c")).count() == 0
     assert upload_stream.update_upload_table(spark, src, str(tmp_path / "d")).count() == 0
+
+
+def test_reads_start_from_the_latest_snapshot(spark, feed):
+    import os
+    src, state = feed
+    _deliver(spark, FIRST, src)
+    purchases.update_daily_sales(spark, src, state, max_files_per_trigger=1)
+    _deliver(spark, SECOND, src)
+    got = sorted(tuple(r) for r in purchases.update_daily_sales(spark, src, state).collect())
+    snaps = sorted(os.listdir(f"{state}/table__compacted"))
+    assert len([s for s in snaps if s.startswith("upto_batch=")]) == 2
+    assert got == sorted(tuple(r) for r in purchases.daily_sales_table(spark, state).collect())
