@@ -102,11 +102,11 @@ def running_kpis_table(spark: SparkSession, state_dir: str) -> DataFrame:
     totals = latest_by_key(spark, f"{state_dir}/totals", ["k"], _TOTALS)
     totals = totals.agg(F.max("sales").alias("sales"))  # at most one row; one row when empty
     customers = read_sink(spark, f"{state_dir}/customers", "CustomerID string").agg(
-        F.count(F.lit(1)).alias("customers"))
+        F.count(F.lit(1)).alias("n")).scalar()
     orders = read_sink(spark, f"{state_dir}/orders", "TransactionID string").agg(
-        F.count(F.lit(1)).alias("orders"))
+        F.count(F.lit(1)).alias("n")).scalar()
     sales = F.coalesce(F.col("sales"), F.lit(0).cast(MONEY))
-    return (totals.crossJoin(customers).crossJoin(orders)
+    return (totals.withColumns({"customers": customers, "orders": orders})
             .select(bround2(sales).alias("total_sales"),
                     F.col("customers").cast("bigint"), F.col("orders").cast("bigint"),
                     bround2(F.try_divide(sales, F.nullif(F.col("orders"), F.lit(0))
