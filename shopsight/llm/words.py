@@ -69,6 +69,8 @@ class Words:
     start: np.ndarray
     end: np.ndarray
     hash: np.ndarray
+    #: Per-word arrays that an operator adds for its own use.
+    marks: tuple[np.ndarray, ...] = ()
 
     def sequences(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Hash of the ``length`` words from each word on, and whether so many are left in its row."""
