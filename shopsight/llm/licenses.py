@@ -95,12 +95,12 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ratio = MIN_DICE / (2 - MIN_DICE)
     fewest, most = min(len(p) for _, p in known) * ratio, max(len(p) for _, p in known) / ratio
     telling = sorted(set().union(*(telling_words(p) for _, p in known)))
-    told = lambda text: reduce(Column.__or__, [F.contains(F.lower(text), F.lit(w)) for w in telling])
-    docs = docs.where(told(F.col(text_col)))
-    paragraphs = F.filter(F.split(text_col, "\\n[\\x20\\t\\r]*\\n"), lambda p: p.contains("\n"))
-    parts = docs.select(F.col(id_col).alias("id"), F.explode(F.concat(F.split(text_col, "\n"), paragraphs)).alias("part"))
-    parts = parts.where(told(F.col("part")))
-    words = F.filter(F.split(F.lower("part"), "[^\\p{L}\\p{N}]+"), lambda w: w != "")
+    told = lambda text: reduce(Column.__or__, [F.contains(text, F.lit(w)) for w in telling])
+    texts = _once(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), F.lower("text"), "text")
+    paragraphs = F.filter(F.split("text", "\\n[\\x20\\t\\r]*\\n"), lambda p: p.contains("\n"))
+    parts = (texts.where(told(F.col("text")))
+             .select("id", F.explode(F.concat(F.split("text", "\n"), paragraphs)).alias("part")).where(told(F.col("part"))))
+    words = F.filter(F.split("part", "[^\\p{L}\\p{N}]+"), lambda w: w != "")
     parts = _once(parts, words, "words").where(F.size("words") > fewest)
     parts = _once(parts, _pairs(F.col("words")), "pairs")
     every = F.array(*[F.lit(p) for p in sorted({p for _, pairs in known for p in pairs})])
