@@ -30,8 +30,9 @@ REGISTERS = 128
 #: Registers in a band. At the threshold a pair misses all 32 bands once in about 200,000.
 BAND_REGISTERS = 4
 MANTISSA_BITS = 10
-#: Unlinked members of one bucket are all compared up to this count, else in rounds.
+#: Members of a bucket are paired by a join up to this count, else in blocks of sketches.
 BLOCK = 64
+SKETCH_BLOCK = 1024
 
 _INDEX_BITS = np.uint64(REGISTERS.bit_length() - 1)
 
@@ -122,6 +123,37 @@ def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
             .select("id", "other", "text", "other_text").mapInArrow(verify, "id long, other long"))
 
 
+def _likely_in_blocks(members: DataFrame) -> DataFrame:
+    """Likely pairs in buckets of many members (bucket, id, root, size, n_shingles, registers).
+
+    Small documents that share a common passage can meet in one bucket in great numbers. Its
+    members are dealt into blocks, and each two blocks meet in a task of their own, which
+    compares sketches and passes on only the pairs of different components that look similar.
+    """
+    names = ["id", "other"]
+    blocks = F.ceil(F.col("size") / SKETCH_BLOCK).cast("int")
+    rows = members.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+    rows = rows.withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    rows = rows.select("bucket", F.least("block", "with").alias("first"), F.greatest("block", "with").alias("second"),
+                       "block", "id", "root", "n_shingles", "registers")
+
+    def compare(table: pa.Table) -> pa.Table:
+        block, ids, root, size = (table[c].to_numpy() for c in ("block", "id", "root", "n_shingles"))
+        sketches = np.frombuffer(b"".join(table["registers"].to_pylist()), "<u2").reshape(-1, REGISTERS)
+        one, two = table["first"][0].as_py(), table["second"][0].as_py()
+        found: list[tuple[int, int]] = []
+        right = np.flatnonzero(block == two)
+        for i in np.flatnonzero(block == one):
+            near = right[(root[right] != root[i])
+                         & (100 * np.minimum(size[right], size[i]) >= SIMILAR_PERCENT * np.maximum(size[right], size[i]))]
+            if len(near):
+                near = near[similar_sketches(sketches[i], sketches[near], size[i], size[near])]
+                found += [(max(int(ids[i]), int(ids[j])), min(int(ids[i]), int(ids[j]))) for j in near]
+        return pa.table([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], names)
+
+    return rows.groupBy("bucket", "first", "second").applyInArrow(compare, "id long, other long")
+
+
 def components(links: DataFrame, job: str = "components") -> DataFrame:
     """Connected components of undirected links (id, other): one row (id, root) for each
     linked id that is not itself the smallest of its component.
@@ -173,25 +205,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                           classes, texts), "near-links")
     roots = components(links)
     members = members.select("bucket", "id")
-    while True:
-        members = (members.join(roots, "id", "left")
-                   .select("bucket", "id", F.coalesce("root", "id").alias("root")))
-        split = (members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                               F.count("*").alias("size"), F.min("id").alias("hub")).where("low < high"))
-        members = stored(members.join(split.select("bucket", "size", "hub"), "bucket"), "near-open")
-        if members.isEmpty():
-            break
-        few = members.where(F.col("size") <= BLOCK)
-        others = few.select("bucket", F.col("id").alias("other"), F.col("root").alias("other_root"))
-        pairs = few.join(others, "bucket").where("other < id and root != other_root").select("id", "other")
-        # A larger bucket compares everything with its hub, then goes on without the hub.
-        pairs = pairs.union(members.where((F.col("size") > BLOCK) & (F.col("id") != F.col("hub")) & (F.col("root") != F.col("hub")))
-                            .select("id", F.col("hub").alias("other"))).distinct()
-        found = stored(_links(pairs, classes, texts), "near-links")
-        if not found.isEmpty():
-            links = links.union(found)
-            roots = components(links)
-        members = members.where((F.col("size") > BLOCK) & (F.col("id") != F.col("hub"))).select("bucket", "id")
+    members = (members.join(roots, "id", "left")
+               .select("bucket", "id", F.coalesce("root", "id").alias("root")))
+    split = (members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                           F.count("*").alias("size")).where("low < high"))
+    members = stored(members.join(split.select("bucket", "size"), "bucket"), "near-open")
+    few = members.where(F.col("size") <= BLOCK)
+    others = few.select("bucket", F.col("id").alias("other"), F.col("root").alias("other_root"))
+    pairs = few.join(others, "bucket").where("other < id and root != other_root").select("id", "other")
+    many = members.where(F.col("size") > BLOCK).join(classes.select("id", "n_shingles", "registers"), "id")
+    found = stored(_links(pairs.union(_likely_in_blocks(many)).distinct(), classes, texts), "near-links")
+    if not found.isEmpty():
+        roots = components(links.union(found))
 
     of_class = (classes.join(roots, "id", "left")
                 .select(F.col("set_id").alias("class_set"), F.coalesce("root", "id").alias("root")))
