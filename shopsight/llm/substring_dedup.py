@@ -1,6 +1,6 @@
 """Passages that repeat across documents, found with FM-indexes over shards of passages.
 
-A window is 13 consecutive words. Its anchor is the smallest hash of the five-word sequences
+A window is 13 consecutive words. Its anchor is the smallest hash of the seven-word sequences
 in it, so equal windows have equal anchors wherever they occur. Only stretches of text whose
 anchor occurs in several documents are looked at further:
 
@@ -26,7 +26,7 @@ from shopsight.llm.storage import stored
 from shopsight.llm.words import Words, words_of
 
 WINDOW_WORDS = 13
-ANCHOR_WORDS = 5
+ANCHOR_WORDS = 7
 #: Words of distinct stretches after which a shard is closed at the next anchor.
 SHARD_WORDS = 200_000
 
