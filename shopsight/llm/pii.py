@@ -139,16 +139,17 @@ def tagged_spans(tagger: Tagger, texts: list[str]) -> list[list[Span]]:
 
 def find_spans(text: list[str], tagger: Tagger | None) -> list[tuple[list[Span], list[Span]]]:
     """For each text the checked pattern matches, and the spans that the tagger adds. An added
-    span touches no checked match, and at most half of it lies in matches that failed their check."""
+    span touches no checked match, and is not mostly one match that failed its check."""
     added = tagged_spans(tagger, text) if tagger else [[] for _ in text]
     out = []
     for t, more in zip(text, added):
         known = candidates(t)
-        taken, failed = np.zeros(len(t) + 1, bool), np.zeros(len(t) + 1, bool)
+        taken = np.zeros(len(t) + 1, bool)
         for _, a, b, passed in known:
-            (taken if passed else failed)[a:b] = True
-        new = [(k, a, b) for k, a, b in more if b - a >= MIN_ADDED_CHARS and _TRIGGER.search(t, a, b)
-               and not taken[a:b].any() and 2 * failed[a:b].sum() <= b - a]
+            taken[a:b] |= passed
+        failed = [c[1:3] for c in known if not c[3] and c[2] - c[1] > MIN_ADDED_CHARS // 2]
+        new = [(k, a, b) for k, a, b in more if b - a >= MIN_ADDED_CHARS and _TRIGGER.search(t, a, b) and not taken[a:b].any()
+               and not any(2 * (min(b, d) - max(a, c)) > b - a for c, d in failed)]
         out.append((sorted((c[:3] for c in known if c[3]), key=_order), new))
     return out
 
