@@ -24,9 +24,9 @@ PLAIN_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
 
 # Sale-time text formats accepted for uploaded dates, in order of preference:
 # yyyy-MM-dd HH:mm:ss, then yyyy-MM-dd (midnight), then MM/dd/yyyy (midnight).
-_DATE_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-_ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-_US_DATE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
+_DATE_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])\z"
+_ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+_US_DATE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -65,6 +65,21 @@ def bround2(c: Column | str) -> Column:
     return F.bround(_col(c), 2).cast("double")
 
 
+def ratio2(num: Column, den: Column) -> Column:
+    """``num / den`` rounded half to even to 2 decimals, as a double; null if ``den`` is 0 or null.
+
+    The quotient is rounded once, from its exact remainder: a decimal division would round
+    to its own scale first, which can turn 1.2349999996 into 1.235 and then 1.24.
+    """
+    n = num.cast("decimal(28,9)") * F.lit(100)
+    d = F.nullif(den.cast("decimal(28,9)"), F.lit(0).cast("decimal(28,9)"))
+    whole = F.call_function("div", n, d)
+    twice = 2 * F.abs(n - whole.cast("decimal(20,0)") * d)
+    up = (twice > F.abs(d)) | ((twice == F.abs(d)) & (whole % 2 != 0))
+    step = (F.signum(n.cast("double")) * F.signum(d.cast("double"))).cast("bigint")
+    return (whole + F.when(up, step).otherwise(F.lit(0))).cast("double") / 100
+
+
 def ts_ntz(value: dt.date | dt.datetime | str) -> Column:
     """A zone-less timestamp literal, so comparisons with ``Date`` reach the Parquet scan."""
     if isinstance(value, str):

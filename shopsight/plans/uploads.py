@@ -5,21 +5,24 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsight.functions.exprs import require_columns
 from shopsight.operators import cleaning, schema, uploads
 from shopsight.session import job_dir
 from shopsight.sources import csv as csv_source
 from shopsight.sources.tables import read_upload_rows
+from shopsight.streaming.sinks import read_sink
 
 
 def standardized_rows(spark: SparkSession, data_dir: str,
                       aliases=schema.STANDARD_ALIASES) -> DataFrame:
     """Upload rows under standard header names, still as text (``aliases`` picks the alias
     profile, e.g. ``schema.FULL_ALIASES``)."""
-    return schema.standardize_columns(read_upload_rows(spark, data_dir), aliases)
+    std = schema.standardize_columns(read_upload_rows(spark, data_dir), aliases)
+    require_columns(std, ("TransactionID", "CustomerID"), "an upload")
+    return std
 
 
 def typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,11 +96,7 @@ def upload_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(out)
 
 
-def _commit_log(spark: SparkSession, table_dir: str) -> list:
-    try:
-        return spark.read.parquet(f"{table_dir}/_log").collect()
-    except AnalysisException:
-        return []
+_LOG_SCHEMA = "source_file string, uploaded_at timestamp_ntz, version int, folder string"
 
 
 def apply_uploads(spark: SparkSession, typed: DataFrame, table_dir: str,
@@ -105,32 +104,31 @@ def apply_uploads(spark: SparkSession, typed: DataFrame, table_dir: str,
     """Upsert typed upload rows into the stored table at ``table_dir``, one batch per
     ``batch_unit`` of ``uploaded_at``, oldest first.
 
-    Each batch writes a new version folder with a fresh name and then appends one
-    row (batch, version, folder) to the ``_log`` table; only logged versions count.
-    A stop between or during batches is recovered by rerunning: logged batches are
-    skipped, and an interrupted batch is written again to a new folder (nothing is
-    deleted). Returns the latest logged version.
+    Each batch writes a new version folder with a fresh name and then logs every upload
+    it applied (source_file, uploaded_at) with that version in the ``_log`` table; only
+    logged versions count. A rerun skips logged uploads and applies all others, whenever
+    they were uploaded, so stopping anywhere and applying the rest gives the same table as
+    one pass. An interrupted batch is written again to a new folder (nothing is deleted).
+    Returns the latest logged version.
     """
+    upload = ["source_file", "uploaded_at"]
     typed = typed.where(F.col("TransactionID").isNotNull())
-    batch_key = F.date_format(F.date_trunc(batch_unit, "uploaded_at"), "yyyy-MM-dd HH:mm:ss")
-    keyed = typed.withColumn("__batch", batch_key)
-    keys = [r["__batch"] for r in keyed.select("__batch").distinct().orderBy("__batch").collect()]
-    log = _commit_log(spark, table_dir)
-    done = {r["batch"] for r in log}
-    latest = max(log, key=lambda r: r["version"], default=None)
-    version, folder = (latest["version"], latest["folder"]) if latest else (0, None)
-    for key in keys:
-        if key in done:
-            continue
+    log = read_sink(spark, f"{table_dir}/_log", _LOG_SCHEMA)
+    pending = typed.join(log.select(*upload), upload, "left_anti").select(*typed.columns)
+    latest = log.orderBy(F.desc("version")).select("version", "folder").first()
+    version, folder = latest or (0, None)
+    period = F.date_trunc(batch_unit, "uploaded_at")
+    for (start,) in pending.select(period.alias("start")).distinct().orderBy("start").collect():
         stored = None
         if folder is not None:
             stored = uploads.with_types(spark.read.parquet(folder), typed.schema)
-        batch = keyed.where(F.col("__batch") == key).drop("__batch")
+        batch = pending.where(period == F.lit(start))
         merged = uploads.merge_uploads(stored, batch)
         version += 1
         folder = f"{table_dir}/v{version}-{uuid.uuid4().hex}"
         merged.write.mode("errorifexists").parquet(folder)
-        (spark.createDataFrame([(key, version, folder)], "batch string, version int, folder string")
+        (batch.select(*upload).distinct()
+         .select(*upload, F.lit(version).alias("version"), F.lit(folder).alias("folder"))
          .write.mode("append").parquet(f"{table_dir}/_log"))
     if folder is None:
         return spark.createDataFrame([], typed.schema)

@@ -15,13 +15,13 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV exports with a header row as text columns, missing-value tokens as null.
 
     Quoted values may hold commas, doubled quotes and line breaks. A malformed
-    file stops the job (``FAILFAST``). ``source_file`` comes from a
+    file stops the job (``FAILFAST``), as do files whose headers differ in names or order. ``source_file`` comes from a
     ``source_file=<name>`` folder when the exports are laid out that way, else
     from the file name.
     """
     raw = (spark.read.option("header", True).option("multiLine", True)
            .option("quote", '"').option("escape", '"').option("mode", "FAILFAST")
-           .option("inferSchema", False).option("nullValue", None)
+           .option("inferSchema", False).option("nullValue", None).option("enforceSchema", False)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(path))
     if "source_file" not in raw.columns:

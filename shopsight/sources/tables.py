@@ -71,5 +71,6 @@ def read_star(spark: SparkSession, data_dir: str) -> SalesTables:
 
 
 def read_upload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the rows of uploaded CSV exports, one row per data line of an upload."""
-    return read_table(spark, data_dir, "upload_rows")
+    """Read the rows of uploaded CSV exports, one row per data line of an upload, under the
+    headers that the file has."""
+    return spark.read.parquet(table_path(data_dir, "upload_rows"))

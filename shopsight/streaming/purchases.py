@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.functions.exprs import MONEY, bround2
+from shopsight.functions.exprs import MONEY, bround2, ratio2
 from shopsight.sources.tables import PURCHASE_LINES
 from shopsight.streaming.sinks import batch_upsert, compact, latest_by_key, read_sink
 
@@ -109,8 +109,7 @@ def running_kpis_table(spark: SparkSession, state_dir: str) -> DataFrame:
     return (totals.withColumns({"customers": customers, "orders": orders})
             .select(bround2(sales).alias("total_sales"),
                     F.col("customers").cast("bigint"), F.col("orders").cast("bigint"),
-                    bround2(F.try_divide(sales, F.nullif(F.col("orders"), F.lit(0))
-                                         .cast("decimal(38,0)"))).alias("average_order_value")))
+                    ratio2(sales, F.col("orders")).alias("average_order_value")))
 
 
 def update_customer_state(spark: SparkSession, source_dir: str, state_dir: str,

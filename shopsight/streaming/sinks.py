@@ -35,7 +35,9 @@ def read_sink(spark: SparkSession, path: str, schema: str | StructType) -> DataF
     """Rows under ``path`` with the given schema; empty when nothing was written yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

@@ -49,3 +49,17 @@ def test_period_bounds():
     assert period_bounds("month", "2024-02-29") == (dt.date(2024, 2, 1), dt.date(2024, 3, 1), False)
     assert period_bounds("today", "2025-03-09") == (dt.date(2025, 3, 9), dt.date(2025, 3, 10), False)
     assert period_bounds("year", "2025-03-09") == (dt.date(2025, 1, 1), dt.date(2026, 1, 1), False)
+
+
+def test_ratios_round_once_half_to_even(spark):
+    from shopsight.functions.exprs import ratio2
+    cases = [("1", "3", 0.33), ("-2", "3", -0.67), ("0.125", "1", 0.12), ("0.135", "1", 0.14),
+             ("-0.125", "1", -0.12), ("5", "-8", -0.62), ("1", "0", None), (None, "1", None), ("12349999996", "10000000000", 1.23)]
+    df = spark.createDataFrame([(a, b, i) for i, (a, b, _) in enumerate(cases)], "a string, b string, i int")
+    got = df.select(ratio2(F.col("a").cast("decimal(38,9)"), F.col("b").cast("decimal(38,9)")).alias("r"), "i").orderBy("i").collect()
+    assert [r.r for r in got] == [w for *_, w in cases]
+
+
+def test_sale_times_reject_leap_seconds_and_line_breaks(spark):
+    df = spark.createDataFrame([("2024-01-05 10:59:60",), ("2024-01-05\n",), ("01/05/2024\n",), ("2024-01-05 10:59:59",)], "t string")
+    assert [r.p is None for r in df.select(parse_sale_time("t").alias("p")).collect()] == [True, True, True, False]

@@ -98,6 +98,25 @@ def test_upsert_recovers_after_stop_and_rerun_changes_nothing(spark, data_root,
     assert one_pass == _sorted(uploads.latest_upload_rows(typed))
 
 
+def test_uploads_of_a_year_already_begun_are_applied(spark, data_root, tmp_path):
+    from shopsight.plans import uploads as upload_jobs
+    typed = upload_jobs.typed_rows(spark, f"{data_root}/sf0.001")
+    table = str(tmp_path / "stored")
+    middle = F.lit(dt.datetime(2024, 6, 30))
+    upload_jobs.apply_uploads(spark, typed.where(F.col("uploaded_at") > middle), table)
+    upload_jobs.apply_uploads(spark, typed.where(F.col("uploaded_at") <= middle), table)
+    again = _sorted(upload_jobs.apply_uploads(spark, typed, table))
+    assert again == _sorted(uploads.latest_upload_rows(typed))
+
+
+def test_missing_transaction_id_is_named(spark, data_root, tmp_path):
+    from shopsight.plans import uploads as upload_jobs
+    rows = spark.read.parquet(f"{data_root}/sf0.001/upload_rows.parquet").drop("TXN_ID").withColumnRenamed("qty", "units_sold")
+    rows.write.parquet(str(tmp_path / "upload_rows.parquet"))
+    with pytest.raises(ValueError, match="TransactionID"):
+        upload_jobs.typed_rows(spark, str(tmp_path))
+
+
 def test_roles_type_and_clean_an_unknown_export(spark):
     from shopsight.operators.cleaning import clean_by_roles
     # Made-up export: order ids, a mostly numeric text column, a date column, a category.
