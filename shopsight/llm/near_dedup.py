@@ -6,8 +6,8 @@ Documents that agree on all registers of a band are candidates; a Jaccard estima
 for chance collisions drops most false ones, and the full shingle sets decide the rest.
 
 Documents with equal sets are one candidate. In each band bucket the members are first
-compared with the bucket's smallest id only, so a group of copies costs one comparison
-per member. Only buckets that still hold several components are compared further.
+compared with the bucket's smallest id and then with a few others, so a group of copies costs
+few comparisons per member. Only buckets that still hold several components are compared further.
 """
 
 from __future__ import annotations
@@ -30,6 +30,9 @@ REGISTERS = 128
 #: Registers in a band. At the threshold a pair misses all 32 bands once in about 200,000.
 BAND_REGISTERS = 4
 MANTISSA_BITS = 10
+#: Further members, in random order, that a bucket's members are compared with one by one. Each
+#: turn links most of a group of copies that the turns before left apart.
+HUB_TURNS = 3
 #: Members of a bucket are paired by a join up to this count, else in blocks of sketches.
 BLOCK = 64
 SKETCH_BLOCK = 1024
@@ -123,6 +126,15 @@ def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
             .select("id", "other", "text", "other_text").mapInArrow(verify, "id long, other long"))
 
 
+def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members (bucket, id, root, size) of the buckets that hold several components."""
+    members = (members.select("bucket", "id").join(roots, "id", "left")
+               .select("bucket", "id", F.coalesce("root", "id").alias("root")))
+    split = (members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                           F.count("*").alias("size")).where("low < high"))
+    return stored(members.join(split.select("bucket", "size"), "bucket"), "near-open")
+
+
 def _likely_in_blocks(members: DataFrame) -> DataFrame:
     """Likely pairs in buckets of many members (bucket, id, root, size, n_shingles, registers).
 
@@ -205,11 +217,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                           classes, texts), "near-links")
     roots = components(links)
     members = members.select("bucket", "id")
-    members = (members.join(roots, "id", "left")
-               .select("bucket", "id", F.coalesce("root", "id").alias("root")))
-    split = (members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                           F.count("*").alias("size")).where("low < high"))
-    members = stored(members.join(split.select("bucket", "size"), "bucket"), "near-open")
+    members = _unsettled(members, roots)
+    for turn in range(HUB_TURNS):
+        place = lambda id_: F.xxhash64(id_, F.lit(turn))
+        hubs = members.groupBy("bucket").agg(F.min_by(F.struct("id", "root"), place("id")).alias("hub"))
+        pairs = (members.join(hubs, "bucket").where("hub.root != root")
+                 .groupBy("id").agg(F.min_by("hub.id", place("hub.id")).alias("other")))
+        links = links.union(stored(_links(pairs, classes, texts), "near-links"))
+        roots = components(links)
+        members = _unsettled(members, roots)
     few = members.where(F.col("size") <= BLOCK)
     others = few.select("bucket", F.col("id").alias("other"), F.col("root").alias("other_root"))
     pairs = few.join(others, "bucket").where("other < id and root != other_root").select("id", "other")
