@@ -7,7 +7,7 @@ first, so the hot walk-in customer never gathers its lines in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsight.functions.exprs import MONEY, days_between, exact_sum, require_columns
@@ -77,3 +77,19 @@ def clv_features(lines: DataFrame) -> DataFrame:
                  F.coalesce(days_between(F.min("Date"), F.max("Date")), F.lit(0))
                  .cast("bigint").alias("CustomerAge"),
                  F.count(F.lit(1)).cast("bigint").alias("TotalTransactions")))
+
+
+def customer_retention(lines: DataFrame) -> DataFrame:
+    """Of each month's new customers, how many buy in each later month.
+
+    Lines are reduced to distinct customer months before the window, so a busy customer
+    brings at most one row per month.
+    """
+    months = (lines.where(F.col("CustomerID").isNotNull() & F.col("Date").isNotNull())
+              .select("CustomerID", F.trunc("Date", "month").alias("month")).distinct())
+    cohorts = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("CustomerID")))
+    since = F.months_between("month", "cohort_month").cast("int")
+    counts = cohorts.groupBy("cohort_month", since.alias("months_since")).agg(F.count("*").alias("customers"))
+    size = F.max("customers").over(Window.partitionBy("cohort_month"))
+    return (counts.withColumn("cohort_size", size)
+            .withColumn("retention", F.col("customers") / F.col("cohort_size")))

@@ -26,3 +26,11 @@ def late_lines(lines: DataFrame, lateness: str = "1 day") -> DataFrame:
                         & (F.col("IngestedAt") > F.col("Date") + threshold))
             .select("TransactionID", "ProductID", "Date", "IngestedAt",
                     (micros / F.lit(HOUR_SECONDS * 1e6)).alias("delay_hours")))
+
+
+def late_lines_by_day(lines: DataFrame, lateness: str = "1 day") -> DataFrame:
+    """Lines per sale day and how many reached the feed more than ``lateness`` after their sale."""
+    late = F.col("IngestedAt") > F.col("Date") + F.expr(f"INTERVAL {lateness}")
+    return (lines.where(F.col("Date").isNotNull()).groupBy(F.to_date("Date").alias("day"))
+            .agg(F.count("*").alias("lines"), F.count_if(late).alias("late_lines"))
+            .withColumn("late_share", F.col("late_lines") / F.col("lines")))

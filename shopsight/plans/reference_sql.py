@@ -374,6 +374,53 @@ SELECT * EXCLUDE (r) FROM (
   FROM ({TYPED_UPLOADS_SQL}) WHERE TransactionID IS NOT NULL) WHERE r = 1
 """
 
+LATE_LINES_BY_DAY_SQL = """
+SELECT CAST(Date AS DATE) AS day, count(*) AS lines,
+       count(*) FILTER (WHERE IngestedAt - Date > INTERVAL 1 DAY) AS late_lines,
+       count(*) FILTER (WHERE IngestedAt - Date > INTERVAL 1 DAY) / count(*) AS late_share
+FROM purchase_lines WHERE Date IS NOT NULL GROUP BY 1
+"""
+
+PAYMENT_METHOD_MIX_SQL = r"""
+SELECT nullif(trim(regexp_replace(lower(PaymentMethod), '[\s\p{Z}]+', ' ', 'g')), '') AS payment_method,
+       count(*) AS lines, coalesce(sum(CAST(FinalAmount AS DECIMAL(38,9))), 0)::DOUBLE AS sales
+FROM purchase_lines GROUP BY 1
+"""
+
+CUSTOMER_RETENTION_SQL = """
+WITH firsts AS (SELECT CustomerID, date_trunc('month', min(Date))::DATE AS cohort_month
+                FROM purchase_lines WHERE CustomerID IS NOT NULL AND Date IS NOT NULL GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM firsts GROUP BY 1)
+SELECT f.cohort_month, date_diff('month', f.cohort_month, l.Date)::INT AS months_since,
+       count(DISTINCT l.CustomerID) AS customers, s.cohort_size,
+       count(DISTINCT l.CustomerID) / s.cohort_size AS retention
+FROM purchase_lines l JOIN firsts f USING (CustomerID) JOIN sizes s USING (cohort_month)
+WHERE l.Date IS NOT NULL GROUP BY 1, 2, 4
+"""
+
+STOCK_COVER_DAYS_SQL = """
+WITH stock AS (SELECT ProductID, min(StockQuantity) AS stock, max(ReorderLevel) AS reorder_level
+               FROM product_master GROUP BY 1),
+daily AS (SELECT s.ProductID, stock, reorder_level,
+                 coalesce((SELECT sum(CAST(Quantity AS DECIMAL(38,9))) FROM purchase_lines l
+                           WHERE l.ProductID = s.ProductID AND CAST(l.Date AS DATE)
+                                 BETWEEN DATE '2025-12-02' AND DATE '2025-12-31'), 0)::DOUBLE / 30 AS daily_sales
+          FROM stock s)
+SELECT *, CASE WHEN daily_sales > 0 THEN stock / daily_sales END AS cover_days FROM daily
+"""
+
+BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT TransactionID, ProductID FROM purchase_lines
+              WHERE TransactionID IS NOT NULL AND ProductID IS NOT NULL),
+pairs AS (SELECT a.ProductID, b.ProductID AS companion_id, count(*) AS orders_together
+          FROM held a JOIN held b ON a.TransactionID = b.TransactionID AND a.ProductID <> b.ProductID GROUP BY 1, 2)
+SELECT ProductID, CAST(row_number() OVER w AS INT) AS rank, companion_id, orders_together,
+       orders_together / (SELECT count(*) FROM held h WHERE h.ProductID = pairs.ProductID) AS confidence
+FROM pairs
+WINDOW w AS (PARTITION BY ProductID ORDER BY orders_together DESC, companion_id)
+QUALIFY row_number() OVER w <= 5
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "star_join": STAR_JOIN_SQL,
     "star_clean_load": CLEAN_LINES_SQL,
@@ -422,4 +469,9 @@ REFERENCE_SQL: dict[str, str] = {
     "upload_clean_load": UPLOAD_CLEAN_LOAD_SQL,
     "upload_quarantine": UPLOAD_QUARANTINE_SQL,
     "upload_merge": UPLOAD_MERGE_SQL,
+    "late_lines_by_day": LATE_LINES_BY_DAY_SQL,
+    "payment_method_mix": PAYMENT_METHOD_MIX_SQL,
+    "customer_retention": CUSTOMER_RETENTION_SQL,
+    "stock_cover_days": STOCK_COVER_DAYS_SQL,
+    "bought_together": BOUGHT_TOGETHER_SQL,
 }

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.operators import approx, cleaning, customers, filters, joins, kpis, quality, reports
+from shopsight.operators import approx, cleaning, customers, filters, joins, kpis, products, quality, reports
 from shopsight.session import job_dir
 from shopsight.sources.tables import read_star, read_table
 
@@ -291,3 +291,34 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_top_products(clean_lines(spark, data_dir))
 
 
+# ---- planning and monitoring on the raw feed ---------------------------------------------
+
+def late_lines_by_day(spark: SparkSession, data_dir: str, lateness: str = "1 day") -> DataFrame:
+    """Share of each sale day's lines that reached the feed late."""
+    return quality.late_lines_by_day(read_table(spark, data_dir, "purchase_lines"), lateness)
+
+
+def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and sales per payment method."""
+    return reports.payment_method_mix(read_table(spark, data_dir, "purchase_lines"))
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's new customers who buy again in later months."""
+    return customers.customer_retention(read_table(spark, data_dir, "purchase_lines"))
+
+
+def stock_cover_days(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+    """Days of stock left per product at its recent rate of sale."""
+    return products.stock_cover_days(read_table(spark, data_dir, "purchase_lines"),
+                                     read_table(spark, data_dir, "product_master"), as_of, days)
+
+
+def bought_together(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Products most often bought in the same order as each product."""
+    return products.bought_together(read_table(spark, data_dir, "purchase_lines"), n)
+
+
+def demand_forecast(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Units of each product expected in the next 30 days, with a backtest."""
+    return products.demand_forecast(read_table(spark, data_dir, "purchase_lines"), as_of)
