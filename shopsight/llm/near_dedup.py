@@ -155,9 +155,16 @@ def _likely_in_blocks(members: DataFrame) -> DataFrame:
         one, two = table["first"][0].as_py(), table["second"][0].as_py()
         found: list[tuple[int, int]] = []
         right = np.flatnonzero(block == two)
+        # More registers in use ask for more equal ones, so those of one document give a lower
+        # bound that drops most pairs before the full estimate.
+        columns = np.ascontiguousarray(sketches[right].T)
+        used, share = (sketches != 0).sum(1), SIMILAR_PERCENT / 100
+        least = share * used - 5 * np.sqrt(share * (1 - share) * used)
         for i in np.flatnonzero(block == one):
-            near = right[(root[right] != root[i])
-                         & (100 * np.minimum(size[right], size[i]) >= SIMILAR_PERCENT * np.maximum(size[right], size[i]))]
+            equal = (columns == sketches[i][:, None]).view(np.uint8).sum(0, dtype=np.uint8)
+            near = right[equal >= least[i]]
+            near = near[(root[near] != root[i])
+                         & (100 * np.minimum(size[near], size[i]) >= SIMILAR_PERCENT * np.maximum(size[near], size[i]))]
             if len(near):
                 near = near[similar_sketches(sketches[i], sketches[near], size[i], size[near])]
                 found += [(max(int(ids[i]), int(ids[j])), min(int(ids[i]), int(ids[j]))) for j in near]
@@ -190,6 +197,16 @@ def components(links: DataFrame, job: str = "components") -> DataFrame:
         seen = now
 
 
+def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` (see ``components``) after adding links (id, other). Only the components that
+    a link joins are compared again, so later turns work on few nodes."""
+    ends = (links.join(roots.toDF("id", "low"), "id", "left").join(roots.toDF("other", "other_low"), "other", "left")
+            .select(F.coalesce("low", "id").alias("id"), F.coalesce("other_low", "other").alias("other")))
+    top = components(ends)
+    moved = roots.join(top.toDF("root", "top"), "root", "left").select("id", F.coalesce("top", "root").alias("root"))
+    return stored(moved.union(top), "near-roots")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group near-duplicate documents: id_col, n_shingles, component_id (smallest id reachable
     over links, itself included) and kept (true for that smallest id).
@@ -213,9 +230,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = stored(semi_filter(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")),
                                members.select("id").distinct(), "id"), "near-texts")
 
-    links = stored(_links(members.where("id != hub").groupBy("id").agg(F.min("hub").alias("other")),
-                          classes, texts), "near-links")
-    roots = components(links)
+    roots = components(_links(members.where("id != hub").groupBy("id").agg(F.min("hub").alias("other")),
+                              classes, texts))
     members = members.select("bucket", "id")
     members = _unsettled(members, roots)
     for turn in range(HUB_TURNS):
@@ -223,16 +239,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         hubs = members.groupBy("bucket").agg(F.min_by(F.struct("id", "root"), place("id")).alias("hub"))
         pairs = (members.join(hubs, "bucket").where("hub.root != root")
                  .groupBy("id").agg(F.min_by("hub.id", place("hub.id")).alias("other")))
-        links = links.union(stored(_links(pairs, classes, texts), "near-links"))
-        roots = components(links)
-        members = _unsettled(members, roots)
+        found = stored(_links(pairs, classes, texts), "near-links")
+        if not found.isEmpty():
+            roots = _joined(roots, found)
+            members = _unsettled(members, roots)
     few = members.where(F.col("size") <= BLOCK)
     others = few.select("bucket", F.col("id").alias("other"), F.col("root").alias("other_root"))
     pairs = few.join(others, "bucket").where("other < id and root != other_root").select("id", "other")
     many = members.where(F.col("size") > BLOCK).join(classes.select("id", "n_shingles", "registers"), "id")
     found = stored(_links(pairs.union(_likely_in_blocks(many)).distinct(), classes, texts), "near-links")
     if not found.isEmpty():
-        roots = components(links.union(found))
+        roots = _joined(roots, found)
 
     of_class = (classes.join(roots, "id", "left")
                 .select(F.col("set_id").alias("class_set"), F.coalesce("root", "id").alias("root")))
