@@ -30,9 +30,9 @@ REGISTERS = 128
 #: Registers in a band. At the threshold a pair misses all 32 bands once in about 200,000.
 BAND_REGISTERS = 4
 MANTISSA_BITS = 10
-#: Further members, in random order, that a bucket's members are compared with one by one. Each
-#: turn links most of a group of copies that the turns before left apart.
-HUB_TURNS = 3
+#: Further members, chosen at random, that a bucket's members are compared with. Together they
+#: link most of a group of copies that its smallest id leaves apart.
+HUBS = 3
 #: Members of a bucket are paired by a join up to this count, else in blocks of sketches.
 BLOCK = 64
 SKETCH_BLOCK = 1024
@@ -234,15 +234,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                               classes, texts))
     members = members.select("bucket", "id")
     members = _unsettled(members, roots)
-    for turn in range(HUB_TURNS):
-        place = lambda id_: F.xxhash64(id_, F.lit(turn))
-        hubs = members.groupBy("bucket").agg(F.min_by(F.struct("id", "root"), place("id")).alias("hub"))
-        pairs = (members.join(hubs, "bucket").where("hub.root != root")
-                 .groupBy("id").agg(F.min_by("hub.id", place("hub.id")).alias("other")))
-        found = stored(_links(pairs, classes, texts), "near-links")
-        if not found.isEmpty():
-            roots = _joined(roots, found)
-            members = _unsettled(members, roots)
+    place = lambda id_, turn: F.xxhash64(id_, F.lit(turn))
+    hubs = members.groupBy("bucket").agg(*[F.min_by(F.struct("id", "root"), place("id", k)).alias(f"hub{k}") for k in range(HUBS)])
+    pairs = (members.join(hubs, "bucket")
+             .groupBy("id").agg(*[F.min_by(F.when(F.col(f"hub{k}.root") != F.col("root"), F.col(f"hub{k}.id")),
+                                           F.when(F.col(f"hub{k}.root") != F.col("root"), place(f"hub{k}.id", k))).alias(f"hub{k}")
+                                  for k in range(HUBS)])
+             .select("id", F.explode(F.array_distinct(F.array(*[f"hub{k}" for k in range(HUBS)]))).alias("other"))
+             .where("other is not null"))
+    found = stored(_links(pairs, classes, texts), "near-links")
+    if not found.isEmpty():
+        roots = _joined(roots, found)
+        members = _unsettled(members, roots)
     few = members.where(F.col("size") <= BLOCK)
     others = few.select("bucket", F.col("id").alias("other"), F.col("root").alias("other_root"))
     pairs = few.join(others, "bucket").where("other < id and root != other_root").select("id", "other")
