@@ -1,15 +1,13 @@
 """Benchmark passages inside documents, found even with words changed, lost or added.
 
 Texts are compared as sequences of lower-cased words by edit distance. A passage may start at
-any word of a document, so every word starts a window of the size of the items sought:
+any word of a document:
 
-1. An edit makes at most one word and two word pairs foreign to the benchmark. Windows with
-   more foreign words or pairs than the edits allowed explain are dropped; this loses nothing.
-2. The CGK embedding walks over a window and, at each step, repeats or passes its current word
-   as a random bit of that word decides. Two sequences with few edits give walks that agree at
-   most steps. Each of several repetitions samples three steps as the window's key, and items
-   with an equal key are candidates.
-3. The exact edit distance decides.
+1. An item that allows k edits is cut into k + 1 pieces. Each edit changes at most one piece, so
+   every occurrence holds one of them unchanged, wherever the edits sit.
+2. Where a piece is found, an edit makes at most one word and two word pairs foreign to the
+   benchmark. Places with more than the edits allowed explain are dropped; this loses nothing.
+3. The exact edit distance decides, from a bit-parallel table with one column per word.
 
 The benchmark is the stated query set: it goes to the executors in blocks of bounded size, and
 each block is matched against all documents in one pass without a shuffle.
@@ -17,9 +15,7 @@ each block is matched against all documents in one pass without a shuffle.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from dataclasses import dataclass, field
-from itertools import islice
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,54 +26,29 @@ from shopsight.llm.words import Words, mix, words_of
 
 #: Edits allowed for each hundred words of an item.
 MAX_EDIT_PERCENT = 20
-REPETITIONS = 24
-SAMPLED_STEPS = 3
 BLOCK_ITEMS = 10_000
-#: Chunks of words whose windows are walked together.
-CHUNKS_AT_ONCE = 8
-_FOREIGN = 1.25
-
-
-@dataclass
-class _SizeClass:
-    """Items of similar length: window size, edits allowed, and their keys per repetition."""
-
-    window: int
-    edits: int
-    items: list[int] = field(default_factory=list)
-    keys: list[dict[int, list[int]]] = field(default_factory=list)
-    sorted_keys: list[np.ndarray] = field(default_factory=list)
-
-
-def cgk_keys(windows: np.ndarray, repetition: int) -> np.ndarray:
-    """Key of the walk over each row of word hashes, one window a row."""
-    size = windows.shape[1]
-    random = np.random.Generator(np.random.PCG64([size, repetition]))
-    sampled = set(random.choice(size, min(SAMPLED_STEPS, size), replace=False).tolist())
-    factors = random.integers(0, 2**63, size, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    flat, at, key = windows.ravel(), np.arange(len(windows)) * size, np.zeros(len(windows), np.uint64)
-    for step in range(size):
-        word = flat[at]
-        if step in sampled:
-            key = mix(key + word)
-        if step + 1 < size:
-            at += (word * factors[step] >> np.uint64(63)).astype(np.int64)
-    return key
-
-
-def edit_distance(item: list[int], text: list[int], most: int) -> tuple[int, int]:
-    """Fewest word edits that turn ``item`` into a prefix of ``text``, and the prefix's length;
-    any number above ``most`` means more than that."""
-    n = len(text)
-    row = list(range(n + 1))
-    for i, word in enumerate(item, 1):
-        above, row = row, [i] + [most + 1] * n
-        for j in range(max(1, i - most), min(n, i + most) + 1):
-            row[j] = min(above[j - 1] + (word != text[j - 1]), above[j] + 1, row[j - 1] + 1)
-        if min(row) > most:
-            return most + 1, 0
-    best = min(row)
-    return best, row.index(best)
+#: Places of pieces looked at together.
+PLACES_AT_ONCE = 1 << 20
+
+
+def edit_distances(item: list[int], text: list[int], anchored: bool = False) -> list[int]:
+    """Fewest word edits between ``item`` and a part of ``text`` that ends with each of its words.
+    The part starts anywhere, or with the first word if ``anchored``."""
+    places: dict[int, int] = {}
+    for i, word in enumerate(item):
+        places[word] = places.get(word, 0) | 1 << i
+    # Bits tell where a column of the distance table rises and falls from one row to the next.
+    every, last = (1 << len(item)) - 1, len(item) - 1
+    rises, falls, edits, out = every, 0, len(item), []
+    for word in text:
+        same = places.get(word, 0)
+        across = (((same & rises) + rises) ^ rises) | same
+        up, down = falls | (every & ~(across | rises)), rises & across
+        edits += (up >> last & 1) - (down >> last & 1)
+        up, down = (up << 1 | anchored) & every, down << 1 & every
+        rises, falls = down | (every & ~(same | falls | up)), up & (same | falls)
+        out.append(edits)
+    return out
 
 
 class _Listed:
@@ -89,13 +60,16 @@ class _Listed:
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[self.values >> np.uint64(42)] = True
 
-    def foreign_before(self, hashes: np.ndarray) -> np.ndarray:
-        """How many hashes before each position, and in all, are not listed."""
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
         known = self.maybe[hashes >> np.uint64(42)]
         at = np.flatnonzero(known)
         near = np.minimum(np.searchsorted(self.values, hashes[at]), len(self.values) - 1)
         known[at] = self.values[near] == hashes[at]
-        return np.concatenate([[0], np.cumsum(~known)])
+        return known
+
+    def foreign_before(self, hashes: np.ndarray) -> np.ndarray:
+        """How many hashes before each position, and in all, are not listed."""
+        return np.concatenate([[0], np.cumsum(~self.holds(hashes))])
 
 
 class Matcher:
@@ -103,89 +77,92 @@ class Matcher:
 
     def __init__(self, items: list[tuple[int, str]]):
         self.ids, self.words = [], []
-        classes: dict[int, _SizeClass] = {}
+        #: Length of a piece -> hash, item and position in the item of each such piece.
+        pieces: dict[int, list[tuple[int, int, int]]] = {}
         texts = pa.array([t for _, t in items], pa.string())
         for words in words_of(texts, lower=True):
-            for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:])):
+            hashes: dict[int, np.ndarray] = {}
+            for i, (a, b) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist())):
                 if a == b:
                     continue
-                size = int(np.log(b - a) / np.log(_FOREIGN) + 1e-9)
-                shortest = int(np.ceil(_FOREIGN ** size - 1e-9))
-                longest = max(shortest, int(np.ceil(_FOREIGN ** (size + 1) - 1e-9)) - 1)
-                one = classes.setdefault(size, _SizeClass(shortest - shortest * MAX_EDIT_PERCENT // 100,
-                                                          longest * MAX_EDIT_PERCENT // 100))
-                one.items.append(len(self.ids))
+                cuts = np.linspace(0, b - a, (b - a) * MAX_EDIT_PERCENT // 100 + 2).astype(int).tolist()
+                for start, end in zip(cuts, cuts[1:]):
+                    if end - start not in hashes:
+                        hashes[end - start] = words.sequences(end - start)[0]
+                    pieces.setdefault(end - start, []).append((int(hashes[end - start][a + start]), len(self.ids), start))
                 self.ids.append(items[words.row + i][0])
                 self.words.append(words.hash[a:b])
-        self.classes = list(classes.values())
         self.known_words = _Listed(self.words)
         self.known_pairs = _Listed([mix(w[:-1] + mix(w[1:])) for w in self.words])
-        for one in self.classes:
-            windows = np.array([self.words[i][:one.window] for i in one.items])
-            for r in range(REPETITIONS):
-                keys = defaultdict(list)
-                for i, k in zip(one.items, cgk_keys(windows, r).tolist()):
-                    keys[k].append(i)
-                one.keys.append(dict(keys))
-                one.sorted_keys.append(np.array(sorted(keys), np.uint64))
+        self.sizes = np.array([len(w) for w in self.words], np.int64)
+        self.edits = self.sizes * MAX_EDIT_PERCENT // 100
+        self.pieces = {}
+        for length, own in pieces.items():
+            own.sort()
+            hashed = np.array([p[0] for p in own], np.uint64)
+            self.pieces[length] = (_Listed([hashed]), hashed, np.array([p[1:] for p in own], np.int64))
         self.word_lists = [w.tolist() for w in self.words]
 
-    def _windows(self, words: Words, one: _SizeClass) -> np.ndarray:
-        """Words from which a window may hold an item of the class."""
-        n, size = len(words.hash), one.window
-        if n < size:
-            return np.zeros(0, np.int64)
-        foreign, pairs, last = words.marks
-        return np.flatnonzero((pairs[size - 1:] - pairs[:n - size + 1] <= 2 * one.edits)
-                              & (foreign[size:] - foreign[:-size] <= one.edits)
-                              & (np.arange(size, n + 1) <= last[:n - size + 1]))
+    def _places(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Items of which a piece is found, the word where it is found, and its position in the item."""
+        for length, (listed, hashed, owners) in self.pieces.items():
+            hashes, whole = words.sequences(length)
+            at = np.flatnonzero(listed.holds(hashes) & whole)
+            low = np.searchsorted(hashed, hashes[at])
+            count = np.searchsorted(hashed, hashes[at], "right") - low
+            before = np.concatenate([[0], np.cumsum(count)])
+            a = 0
+            while a < len(at):
+                b = max(a + 1, int(np.searchsorted(before, before[a] + PLACES_AT_ONCE, "right")) - 1)
+                nth = np.arange(before[a], before[b]) - np.repeat(before[a:b], count[a:b])
+                item, offset = owners[np.repeat(low[a:b], count[a:b]) + nth].T
+                yield item, np.repeat(at[a:b], count[a:b]), offset
+                a = b
 
     def find(self, texts: pa.Array) -> list[tuple[int, int, int, int, int]]:
         """Matches as (row, item id, first word, words, edits): for each row and item the one
-        with fewest edits, the first of equals."""
-        found, chunks = [], words_of(texts, lower=True) if self.words else iter(())
-        while parts := list(islice(chunks, CHUNKS_AT_ONCE)):
-            found += self._find(parts)
+        with fewest edits, the first of equals and its shortest form."""
+        found = []
+        for words in words_of(texts, lower=True) if self.words else ():
+            if len(words.hash):
+                found += self._find(words)
         return found
 
-    def _find(self, parts: list[Words]) -> list[tuple[int, int, int, int, int]]:
-        for words in parts:
-            words.marks = (self.known_words.foreign_before(words.hash),
-                           self.known_pairs.foreign_before(mix(words.hash[:-1] + mix(words.hash[1:]))),
-                           np.repeat(words.first[1:], np.diff(words.first)))
+    def _find(self, words: Words) -> list[tuple[int, int, int, int, int]]:
+        foreign = self.known_words.foreign_before(words.hash)
+        pairs = self.known_pairs.foreign_before(mix(words.hash[:-1] + mix(words.hash[1:])))
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for one in self.classes:
-            starts = [self._windows(words, one) for words in parts]
-            part = np.repeat(np.arange(len(parts)), [len(s) for s in starts])
-            if not len(part):
-                continue
-            windows = np.concatenate([words.hash[s[:, None] + np.arange(one.window)] for words, s in zip(parts, starts)])
-            start = np.concatenate(starts)
-            candidates = set()
-            for r in range(REPETITIONS):
-                keys = cgk_keys(windows, r)
-                at = np.minimum(np.searchsorted(one.sorted_keys[r], keys), len(one.sorted_keys[r]) - 1)
-                for i in np.flatnonzero(one.sorted_keys[r][at] == keys).tolist():
-                    candidates.update((i, item) for item in one.keys[r][int(keys[i])])
-            for i, item in sorted(candidates):
-                self._verify(parts[part[i]], int(start[i]), item, best)
-        return [(row, self.ids[item], first, size, edits) for (row, item), (edits, first, size) in sorted(best.items())]
-
-    def _verify(self, words: Words, start: int, item: int, best: dict) -> None:
-        own = self.word_lists[item]
-        most = len(own) * MAX_EDIT_PERCENT // 100
-        row = int(np.searchsorted(words.first, start, "right")) - 1
-        key = (words.row + row, item)
-        if key in best and best[key][0] == 0:
-            return
-        text = words.hash[start:min(start + len(own) + most, int(words.first[row + 1]))].tolist()
+        for item, at, offset in self._places(words):
+            row = np.searchsorted(words.first, at, "right") - 1
+            # Every occurrence around the piece covers the words from ``a`` to ``b``.
+            start, edits = at - offset, self.edits[item]
+            a, b = start + edits, start + self.sizes[item] - edits
+            inside = (a >= words.first[row]) & (b <= words.first[row + 1])
+            item, row, start, edits, a, b = (x[inside] for x in (item, row, start, edits, a, b))
+            likely = (foreign[b] - foreign[a] <= edits) & (pairs[b - 1] - pairs[a] <= 2 * edits)
+            for i, r, s in np.unique(np.stack([item, row, start])[:, likely], axis=1).T.tolist():
+                self._verify(words, r, s, i, best)
+        return [(words.row + row, self.ids[item], first, size, edits)
+                for (row, item), (edits, first, size) in sorted(best.items())]
+
+    def _verify(self, words: Words, row: int, start: int, item: int, best: dict) -> None:
+        own, most = self.word_lists[item], int(self.edits[item])
+        first, last = int(words.first[row]), int(words.first[row + 1])
+        low = max(first, start - most)
+        text = words.hash[low:min(last, start + len(own) + most)].tolist()
         # Words in common, order aside, bound the distance from below.
         there = set(text)
         if sum(w in there for w in own) < len(own) - most:
             return
-        edits, size = edit_distance(own, text, most)
-        if edits <= most and (key not in best or edits < best[key][0]):
-            best[key] = (edits, start - int(words.first[row]), size)
+        # Read backwards, a part ends with the word where it starts.
+        by_start = edit_distances(own[::-1], text[::-1])[::-1]
+        edits = min(by_start)
+        at = by_start.index(edits)
+        known = best.get((row, item))
+        if edits > most or known and known[:2] <= (edits, low + at - first):
+            return
+        size = edit_distances(own, text[at:], anchored=True).index(edits) + 1
+        best[row, item] = (edits, low + at - first, size)
 
 
 def _blocks(benchmark: DataFrame, item_col: str, text_col: str):

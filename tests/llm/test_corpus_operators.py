@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shopsight.llm import (decontaminate, licenses, mixing, near_dedup, page_text, pii, quality, substring_dedup,
@@ -176,6 +177,23 @@ def test_benchmark_items_are_found_with_edits(spark, docs, empty):
     assert decontaminate.benchmark_matches(empty, bench).count() == 0
 
 
+def test_benchmark_items_are_found_wherever_their_edits_sit():
+    items = [(n, " ".join(f"w{n}x{i}" for i in range(n))) for n in (5, 12, 50, 51, 300)]
+    matcher, texts, want = decontaminate.Matcher(items), [], []
+    for n, text in items:
+        most = n // 5
+        for at in (0, (n - most) // 2, n - most):  # all edits side by side, made up for the test
+            words = text.split()
+            words[at:at + most] = ["other"] * most
+            texts.append("it says " + " ".join(words) + " and more")
+            want.append((len(texts) - 1, n, most))
+        for part in (text.split()[most:], text.split()[:n - most]):  # cut off by the document's start or end
+            texts.append(" ".join(part))
+            want.append((len(texts) - 1, n, most))
+        texts.append(" ".join(text.split()[most + 1:]))
+    assert [(row, item, edits) for row, item, _, _, edits in matcher.find(pa.array(texts))] == want
+
+
 def test_repeated_passages_match_plain_version(docs, empty):
     first, words = {}, {i * 3: WORD.findall(t or "") for i, t in enumerate(TEXTS)}
     for d, own in words.items():
