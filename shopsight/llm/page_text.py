@@ -1,8 +1,9 @@
 """Main text of web pages by two passes over their text blocks.
 
-The first pass decides blocks by structure, link density, length and density of stop words.
-Short blocks, such as headings, tell too little by themselves; in the second pass they take
-the label of the nearest decided block of the same article.
+Inside an article every block is text unless it is mostly links; headings may be links. Other
+blocks are decided by link density, length and density of stop words, or without stop words if
+the page is in a language whose stop words are not listed. Short blocks, such as headings, tell
+too little by themselves; in the second pass they take the label of the nearest decided block.
 """
 
 from __future__ import annotations
@@ -40,12 +41,15 @@ consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar
 recommended related share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
 _NAMES = regex.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _WORD = regex.compile(r"\p{L}+")
+#: Letters of scripts without spaces between words; two count as one word.
+_UNSPACED = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 @dataclass
 class Block:
-    section: int
     article: bool
+    heading: bool
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -55,14 +59,14 @@ class _Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        #: Open elements: tag, whether dropped, section number, whether inside an article.
-        self.open: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]
-        self.sections, self.links = 0, 0
-        self.blocks = [Block(0, False)]
+        #: Open elements: tag, whether dropped, whether inside an article.
+        self.open: list[tuple[str, bool, bool]] = [("", False, False)]
+        self.links = 0
+        self.blocks = [Block(False, False)]
 
     def _new_block(self) -> None:
-        _, _, section, article = self.open[-1]
-        self.blocks.append(Block(section, article))
+        tag, _, article = self.open[-1]
+        self.blocks.append(Block(article, tag in HEADINGS))
 
     def handle_starttag(self, tag, attrs):
         if tag in VOID_TAGS:
@@ -75,15 +79,12 @@ class _Blocks(HTMLParser):
             self._close("p", BLOCK_TAGS - {"p"})
         if tag in ("li", "dd", "dt", "td", "th", "tr", "option"):
             self._close(tag, frozenset(("ul", "ol", "dl", "table", "select")) | ({"tr"} if tag in ("td", "th") else set()))
-        _, dropped, section, article = self.open[-1]
+        _, dropped, article = self.open[-1]
         names = {w.lower() for k, v in attrs if k in ("class", "id", "role") and v for w in _NAMES.findall(v)}
         dropped |= tag in DROPPED_TAGS or (tag == "header" and not article)
         dropped |= tag not in ("html", "body", "article", "main") and not names.isdisjoint(DROPPED_NAMES)
-        if tag in ("article", "main"):
-            self.sections += 1
-            section, article = self.sections, True
         self.links += tag == "a"
-        self.open.append((tag, dropped, section, article))
+        self.open.append((tag, dropped, article or tag in ("article", "main")))
         if tag in BLOCK_TAGS:
             self._new_block()
 
@@ -115,32 +116,33 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     blocks = [(b, text) for b in parser.blocks if (text := " ".join("".join(b.pieces).split()))]
+    linked = [b.linked > MAX_LINK_SHARE * len(text) for b, text in blocks]
+    # Words and stop words of long loose blocks.
+    long: dict[int, tuple[int, int]] = {}
+    for i, (block, text) in enumerate(blocks):
+        if not block.article and not linked[i]:
+            words = _WORD.findall(text.lower())
+            if len(words) + len(_UNSPACED.findall(text)) // 2 >= LONG_WORDS:
+                long[i] = len(words), sum(w in STOP_WORDS for w in words)
+    listed = sum(s for _, s in long.values()) >= MIN_STOP_SHARE * sum(n for n, _ in long.values())
     labels: list[bool | None] = []
-    for block, text in blocks:
-        words = _WORD.findall(text.lower())
-        stops = sum(w in STOP_WORDS for w in words)
-        if block.linked > MAX_LINK_SHARE * len(text):
-            labels.append(False)
-        elif len(words) >= LONG_WORDS and stops >= MIN_STOP_SHARE * len(words):
-            labels.append(True)
+    for i, (block, _) in enumerate(blocks):
+        if block.article:
+            labels.append(block.heading or not linked[i])
+        elif linked[i]:
+            labels.append(None if block.heading else False)
         else:
-            labels.append(None)
-    # Nearest decided block before and after each, as (section, position, label).
-    ahead: list[int | None] = [None] * len(blocks)
-    near: dict[int, int] = {}
-    for i in range(len(blocks) - 1, -1, -1):
-        ahead[i] = near.get(blocks[i][0].section)
-        if labels[i] is not None:
-            near[blocks[i][0].section] = i
-    near, kept = {}, []
-    for i, (block, text) in enumerate(blocks):
+            labels.append(True if i in long and (not listed or long[i][1] >= MIN_STOP_SHARE * long[i][0]) else None)
+    # Each undecided block follows the nearest decided loose block, text rather than not on ties.
+    decided = [i for i, (b, _) in enumerate(blocks) if not b.article and labels[i] is not None]
+    kept, after = [], 0
+    for i, (_, text) in enumerate(blocks):
+        while after < len(decided) and decided[after] < i:
+            after += 1
         label = labels[i]
         if label is None:
-            sides = [(abs(i - j), not labels[j]) for j in (near.get(block.section), ahead[i]) if j is not None]
-            # An article without any decided block is text all the same; loose blocks are not.
-            label = not min(sides)[1] if sides else block.article
-        else:
-            near[block.section] = i
+            sides = [(abs(i - j), not labels[j]) for j in decided[max(after - 1, 0):after + 1]]
+            label = bool(sides) and not min(sides)[1]
         if label:
             kept.append(text)
     return "\n\n".join(kept)

@@ -243,6 +243,15 @@ def test_main_text_leaves_page_furniture_out(spark):
     assert [(r.page_id, r.n_chars) for r in page_text.extract_pages(pages).orderBy("page_id").collect()][1:] == [(2, 0), (3, 0)]
 
 
+def test_main_text_of_any_language():
+    russian = "Вчера в городе открылась большая выставка старых карт, которую музей готовил почти три года."
+    chinese = "昨天城里开了一个很大的旧地图展览，博物馆为此准备了将近三年的时间，许多市民前来参观。"
+    for prose in (russian, chinese, "This is the text of a story that was written for the readers of it and is long."):
+        body = f"<h2><a href=x>Title</a></h2><p>{prose}</p><p>Short</p><p><a href=x>{prose}</a></p><p>End</p>"
+        assert page_text.main_text(f"<article>{body}</article>") == f"Title\n\n{prose}\n\nShort\n\nEnd"
+        assert page_text.main_text(f"<ul><li><a href=x>Home</a></li></ul><div><p>{prose}</p><p>{prose}</p></div>") == f"{prose}\n\n{prose}"
+
+
 def test_licences_and_close_wordings(spark, docs, empty):
     rows = [(1, "Intro\nReleased under the MIT License.\nmore"), (2, "Licensed under CC-BY-NC 4.0"), (3, "No licence here"), (4, None),
             (5, licenses.TEMPLATES["ISC"][0].replace("and/or distribute", "\nand distribute"))]
