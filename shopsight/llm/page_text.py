@@ -35,10 +35,17 @@ thead tr ul""".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 DROPPED_TAGS = frozenset("""aside audio button canvas dialog footer form head iframe menu nav noscript object script select
 style svg template textarea title video""".split())
-#: Words in a class, id or role that mark menus, notices, adverts, comments and the like.
+#: Last words of a class, id or role that mark menus, notices, adverts, comments and the like.
 DROPPED_NAMES = frozenset("""ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments
 consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo promoted
 recommended related share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+#: Of these, names of parts that may hold articles of their own, such as readers' comments.
+COMMENT_NAMES = frozenset("comment comments disqus".split())
+#: Words at a name's end that tell nothing about what the element holds.
+PLAIN_NAMES = frozenset("""bar block body bottom box button buttons icon icons inner item items left link links list post posts right
+section slot top""".split())
+#: First words of names that tell what else is on the page, as in has-sidebar.
+STATE_NAMES = frozenset("has have hide is no not show with without".split())
 _NAMES = regex.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _WORD = regex.compile(r"\p{L}+")
 #: Letters of scripts without spaces between words; two count as one word.
@@ -46,6 +53,10 @@ _UNSPACED = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Kh
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
+#: An element dropped for its name may still hold an article that is kept.
+KEPT, DROPPED_BUT_ARTICLES, DROPPED = range(3)
+
+
 @dataclass
 class Block:
     article: bool
@@ -54,13 +65,21 @@ class Block:
     linked: int = 0
 
 
+def dropped_name(name: str) -> str | None:
+    """The word of a class, id or role that marks its element as no main text, if any."""
+    words = [w.lower() for w in _NAMES.findall(name)]
+    while len(words) > 1 and words[-1] in PLAIN_NAMES:
+        words.pop()
+    return words[-1] if words and words[-1] in DROPPED_NAMES and words[0] not in STATE_NAMES else None
+
+
 class _Blocks(HTMLParser):
     """Splits a page into text blocks, leaving out parts that are never main text."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        #: Open elements: tag, whether dropped, whether inside an article.
-        self.open: list[tuple[str, bool, bool]] = [("", False, False)]
+        #: Open elements: tag, whether dropped (KEPT to DROPPED), whether inside an article.
+        self.open: list[tuple[str, int, bool]] = [("", KEPT, False)]
         self.links = 0
         self.blocks = [Block(False, False)]
 
@@ -80,9 +99,14 @@ class _Blocks(HTMLParser):
         if tag in ("li", "dd", "dt", "td", "th", "tr", "option"):
             self._close(tag, frozenset(("ul", "ol", "dl", "table", "select")) | ({"tr"} if tag in ("td", "th") else set()))
         _, dropped, article = self.open[-1]
-        names = {w.lower() for k, v in attrs if k in ("class", "id", "role") and v for w in _NAMES.findall(v)}
-        dropped |= tag in DROPPED_TAGS or (tag == "header" and not article)
-        dropped |= tag not in ("html", "body", "article", "main") and not names.isdisjoint(DROPPED_NAMES)
+        if tag in DROPPED_TAGS or (tag == "header" and not article):
+            dropped = DROPPED
+        elif tag in ("article", "main"):
+            dropped = KEPT if dropped == DROPPED_BUT_ARTICLES else dropped
+        elif tag not in ("html", "body"):
+            names = {dropped_name(n) for k, v in attrs if k in ("class", "id", "role") and v for n in v.split()} - {None}
+            if names:
+                dropped = max(dropped, DROPPED if names & COMMENT_NAMES else DROPPED_BUT_ARTICLES)
         self.links += tag == "a"
         self.open.append((tag, dropped, article or tag in ("article", "main")))
         if tag in BLOCK_TAGS:
@@ -103,7 +127,7 @@ class _Blocks(HTMLParser):
             self._new_block()
 
     def handle_data(self, data):
-        if not self.open[-1][1]:
+        if self.open[-1][1] == KEPT:
             self.blocks[-1].pieces.append(data)
             if self.links:
                 self.blocks[-1].linked += len(data.strip())

@@ -252,6 +252,17 @@ def test_main_text_of_any_language():
         assert page_text.main_text(f"<ul><li><a href=x>Home</a></li></ul><div><p>{prose}</p><p>{prose}</p></div>") == f"{prose}\n\n{prose}"
 
 
+def test_main_text_inside_named_wrappers():
+    prose = "This is the text of a story that was written for the readers of it and is long."
+    for names in ('class="layout has-sidebar"', 'id="page" class="no-comments"', 'class="comments-open"', 'class="social-story"'):
+        assert page_text.main_text(f"<div {names}><p>{prose}</p></div>") == prose
+        assert page_text.main_text(f"<div {names}><article><p>{prose}</p></article></div>") == prose
+    assert page_text.main_text(f'<main><div class="sidebar"><p>{prose}</p><article>{prose}</article></div></main>') == prose
+    for names in ('class="sidebar-left"', 'class="x comment-list"', 'id="navBar"', 'role="navigation"', 'class="related-posts"'):
+        assert page_text.main_text(f"<main><div {names}><p>{prose}</p></div></main>") == ""
+    assert page_text.main_text(f'<main><div class="comments"><article>{prose}</article></div></main>') == ""
+
+
 def test_licences_and_close_wordings(spark, docs, empty):
     rows = [(1, "Intro\nReleased under the MIT License.\nmore"), (2, "Licensed under CC-BY-NC 4.0"), (3, "No licence here"), (4, None),
             (5, licenses.TEMPLATES["ISC"][0].replace("and/or distribute", "\nand distribute"))]
