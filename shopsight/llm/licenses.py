@@ -1,14 +1,16 @@
 """Licence notices in documents, by similarity of word pairs to licence templates.
 
-Lines and paragraphs are normalised to lower-case words and compared with each template by
-the Dice coefficient of their sets of adjacent word pairs. A coefficient of ``MIN_DICE`` is
-only possible if neither set is much larger than the other, so most templates are ruled out
-by size. All of it runs as Spark expressions inside the scan of the documents.
+Texts are normalised to lower-case words, so line breaks and comment marks don't matter. A notice
+is any stretch of words whose set of adjacent word pairs has a Dice coefficient of ``MIN_DICE`` or
+more with a template's. The best stretch starts and ends with a pair of the template, so only
+places with enough of its pairs close together are compared. All of it runs as Spark expressions
+inside the scan of the documents.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -77,9 +79,48 @@ def _once(rows: DataFrame, value: Column, name: str) -> DataFrame:
     return rows.select("id", F.explode(F.array(value)).alias(name))
 
 
-def _pairs(words: Column) -> Column:
-    return F.array_distinct(F.transform(F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))),
-                                        lambda w, i: F.concat(F.get(words, i), F.lit(" "), w)))
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once inside a larger expression."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _stretches(template: Column) -> Column:
+    """For each word pair that can start a notice of the template, the best stretch from there:
+    start and end (positions of pairs), license, margin over the least similarity, and dice."""
+    size, known = F.size(template.pairs), template.pairs
+    least = F.ceil(size * (MIN_DICE / (2 - MIN_DICE)) - 1e-9).cast("int")
+    # Twice the most distinct pairs, as pairs may repeat.
+    reach = (2 * size / (MIN_DICE / (2 - MIN_DICE))).cast("int")
+
+    def best(start: Column) -> Column:
+        near = F.slice("pairs", start + 1, reach)
+
+        def among(distinct: Column) -> Column:
+            # How many distinct pairs the stretch has when it ends with each pair of the template.
+            sizes = F.filter(F.transform(distinct, lambda p, i: F.when(F.array_contains(known, p), i + 1)), lambda n: n.isNotNull())
+            ends = F.transform(sizes, lambda n, i: F.struct(
+                (2.0 * (i + 1) - MIN_DICE * (n + size)).alias("margin"), (2 * (i + 1) / (n + size)).alias("dice"), n.alias("n")))
+            return _let(F.array_max(ends), lambda e: F.struct(
+                start.alias("start"), template.license.alias("license"),
+                (start + F.array_position(near, F.get(distinct, e.n - 1)).cast("int") - 1).alias("end"), e.margin.alias("margin"), e.dice.alias("dice")))
+
+        return _let(F.array_distinct(near), among)
+
+    def starts(own: Column) -> Column:
+        enough = F.filter(own, lambda at, i: F.get(own, i + least - 1) - at < reach)
+        return F.filter(F.transform(enough, best), lambda s: s.dice >= MIN_DICE)
+
+    return _let(F.transform(F.filter("hits", lambda h: F.array_contains(known, h.pair)), lambda h: h["at"]), starts)
+
+
+def _apart(stretches: Column) -> Column:
+    """Of stretches that overlap, the one with the widest margin."""
+    def add(kept: Column, new: Column) -> Column:
+        last = F.get(kept, F.size(kept) - 1)
+        return (F.when((F.size(kept) == 0) | (new.start > last.end), F.concat(kept, F.array(new)))
+                .when(new.margin > last.margin, F.concat(F.slice(kept, F.lit(1), F.size(kept) - 1), F.array(new))).otherwise(kept))
+
+    return F.aggregate(F.array_sort(stretches), F.slice(stretches, 1, 0), add)
 
 
 def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -87,31 +128,23 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Licences whose notices occur in each document: id_col, license, n_notices and dice
     (of the closest notice).
 
-    Each line, and each paragraph of several lines, counts for the template it is closest to,
-    the first in alphabetical order on ties. Documents without a notice, null and empty ones
-    among them, have no row. Repeated rows add to the same counts.
+    Notices may stand anywhere in a text. Each counts for the template it fits best, the first
+    in alphabetical order on ties. Documents without a notice, null and empty ones among them,
+    have no row. Repeated rows add to the same counts.
     """
     known = [(name, template_pairs(t)) for name, texts in sorted(templates.items()) for t in texts]
-    ratio = MIN_DICE / (2 - MIN_DICE)
-    fewest, most = min(len(p) for _, p in known) * ratio, max(len(p) for _, p in known) / ratio
+    fewest = min(len(p) for _, p in known) * MIN_DICE / (2 - MIN_DICE)
     telling = sorted(set().union(*(telling_words(p) for _, p in known)))
-    told = lambda text: reduce(Column.__or__, [F.contains(text, F.lit(w)) for w in telling])
+    told = reduce(Column.__or__, [F.contains(F.col("text"), F.lit(w)) for w in telling])
     texts = _once(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), F.lower("text"), "text")
-    paragraphs = F.filter(F.split("text", "\\n[\\x20\\t\\r]*\\n"), lambda p: p.contains("\n"))
-    parts = (texts.where(told(F.col("text")))
-             .select("id", F.explode(F.concat(F.split("text", "\n"), paragraphs)).alias("part")).where(told(F.col("part"))))
-    words = F.filter(F.split("part", "[^\\p{L}\\p{N}]+"), lambda w: w != "")
-    parts = _once(parts, words, "words").where(F.size("words") > fewest)
-    parts = _once(parts, _pairs(F.col("words")), "pairs")
-    every = F.array(*[F.lit(p) for p in sorted({p for _, pairs in known for p in pairs})])
-    parts = parts.where((F.size("pairs") >= fewest) & (F.size("pairs") <= most) & F.arrays_overlap("pairs", every))
-
-    def score(name: str, pairs: list[str]) -> Column:
-        fits = F.size("pairs").between(len(pairs) * ratio, len(pairs) / ratio)
-        both = F.size(F.array_intersect("pairs", F.array(*map(F.lit, pairs))))
-        dice = F.when(fits, 2 * both / (F.size("pairs") + len(pairs))).otherwise(0.0)
-        return F.struct((-dice).alias("distance"), F.lit(name).alias("license"))
-
-    best = _once(parts, F.array_min(F.array(*[score(n, p) for n, p in known])), "best")
-    return (best.where(-F.col("best.distance") >= MIN_DICE).groupBy(F.col("id").alias(id_col), F.col("best.license").alias("license"))
-            .agg(F.count("*").alias("n_notices"), F.max(-F.col("best.distance")).alias("dice")))
+    words = F.filter(F.split("text", "[^\\p{L}\\p{N}]+"), lambda w: w != "")
+    rows = _once(texts.where(told), words, "words").where(F.size("words") > fewest)
+    rows = _once(rows, F.transform(F.slice("words", F.lit(2), F.size("words") - 1), lambda w, i: F.concat(F.get("words", i), F.lit(" "), w)), "pairs")
+    every = sorted({p for _, pairs in known for p in pairs})
+    hits = F.filter(F.transform("pairs", lambda p, i: F.when(p.isin(every), F.struct(i.alias("at"), p.alias("pair")))), lambda h: h.isNotNull())
+    rows = rows.select("id", "pairs", F.explode(F.array(hits)).alias("hits")).where(F.size("hits") >= fewest)
+    listed = F.array(*[F.struct(F.lit(n).alias("license"), F.array(*map(F.lit, p)).alias("pairs")) for n, p in known])
+    rows = _once(rows, F.flatten(F.transform(listed, _stretches)), "stretches").where(F.size("stretches") > 0)
+    found = rows.select("id", F.explode(_apart(F.col("stretches"))).alias("notice"))
+    return (found.groupBy(F.col("id").alias(id_col), F.col("notice.license").alias("license"))
+            .agg(F.count("*").alias("n_notices"), F.max("notice.dice").alias("dice")))

@@ -271,6 +271,17 @@ def test_licences_and_close_wordings(spark, docs, empty):
     assert licenses.license_notices(docs).count() == licenses.license_notices(empty).count() == 0
 
 
+def test_licences_inside_other_text(spark):
+    words = licenses.TEMPLATES["MIT"][2].split()
+    wrapped = "\n".join(" * " + " ".join(words[i:i + 9]) for i in range(0, len(words), 9))
+    gpl = licenses.TEMPLATES["GPL-3.0"][1]
+    rows = [(1, "The photos were taken in May and are Licensed under CC BY 4.0. Please ask before you print them."),
+            (2, f"/*\n * Copyright the authors\n *\n{wrapped}\n *\n * The notice shall be included.\n */\nint main() {{}}"),
+            (3, "# " + gpl.replace("published", "published\n#") + "\n#\n# See the file for more. " + "Licensed under CC BY-SA 4.0. " * 3)]
+    got = licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in got} == {(1, "CC-BY-4.0", 1, 1.0), (2, "MIT", 1, 1.0), (3, "GPL-3.0", 1, 1.0), (3, "CC-BY-SA-4.0", 3, 1.0)}
+
+
 def test_pattern_matches_equal_plain_patterns():
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     address = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
