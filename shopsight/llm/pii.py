@@ -3,7 +3,9 @@
 Patterns find e-mail and IP addresses, payment cards and phone numbers. The tagger learns from
 labelled spans of a bounded sample of documents and adds what the patterns miss, above all
 credentials such as passwords and access keys. It reads overlapping windows wherever a text has
-digits or an at sign; each character takes its tag from the window that shows most around it.
+digits, an at sign, a word that names credentials, or a long run of letters with capitals inside; each
+character takes its tag from the window that shows most around it. Values named as credentials
+are added in any case.
 """
 
 from __future__ import annotations
@@ -27,7 +29,8 @@ KINDS = ("email", "ip", "card", "phone", "credential")
 LABELLED_DOCS, SAMPLE_DOCS, SAMPLE_WINDOWS = 1000, 10_000, 3000
 #: Windows around each labelled span, at random offsets.
 WINDOWS_PER_SPAN = 3
-MIN_ADDED_CHARS = 6
+#: Least length of a span that the tagger adds, and of one without digits.
+MIN_ADDED_CHARS, MIN_ADDED_LETTERS = 6, 12
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -35,8 +38,11 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_CREDENTIAL = re.compile(r"""(?i:password|passwd|secret|token|api_?key)\s?[=:]\s?["']?([A-Za-z0-9+/_-]{12,})|\b(AKIA[0-9A-Z]{16})\b""")
-_TRIGGER = re.compile(r"[0-9@]")
+_NAMED = "(?i:password|passwd|secret|token|api_?key)"
+_CREDENTIAL = re.compile(_NAMED + r"""\s?[=:]\s?["']?([A-Za-z0-9+/_-]{12,})|\b(AKIA[0-9A-Z]{16})\b""")
+_DIGIT_OR_AT = re.compile(r"[0-9@]")
+_TRIGGER = re.compile(r"[0-9@]|[A-Za-z+/_-]{12,}")
+_NAMES = re.compile(_NAMED)
 
 
 def luhn(digits: str) -> bool:
@@ -74,7 +80,18 @@ def candidates(text: str) -> list[tuple[str, int, int, bool]]:
 def labelled_spans(text: str) -> list[Span]:
     """Spans to learn from: checked pattern matches and values named as credentials."""
     spans = [c[:3] for c in candidates(text) if c[3]]
-    return spans + [("credential", *m.span(1 if m[1] else 2)) for m in _CREDENTIAL.finditer(text)]
+    return spans + named_credentials(text)
+
+
+def has_names(text: str) -> bool:
+    """Whether a text has a word that names credentials, or the start of an access key."""
+    low = text.lower()
+    return any(w in low for w in ("password", "passwd", "secret", "token", "apikey", "api_key", "akia"))
+
+
+def named_credentials(text: str) -> list[Span]:
+    """Values named as credentials, and access keys."""
+    return [("credential", *m.span(1 if m[1] else 2)) for m in _CREDENTIAL.finditer(text)] if has_names(text) else []
 
 
 def training_windows(texts: list[str], spans: list[list[Span]], seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
@@ -108,11 +125,15 @@ def tagged_spans(tagger: Tagger, texts: list[str]) -> list[list[Span]]:
     places = []
     for i, text in enumerate(texts):
         read = -1
-        for m in _TRIGGER.finditer(text):
+        # Unnamed runs of small letters can't be told from long words.
+        near = [m.span() for m in _TRIGGER.finditer(text) if not m[0][1:].islower()]
+        if has_names(text):
+            near = sorted(near + [m.span() for m in _NAMES.finditer(text)])
+        for start, end in near:
             # Windows lie on a fixed grid, so every character is in two of them.
-            last = m.start() // STRIDE
-            places += [(i, g) for g in range(max(last - 1, read + 1, 0), last + 2)]
-            read = max(read, last + 1)
+            last = (end - 1) // STRIDE + 1
+            places += [(i, g) for g in range(max(start // STRIDE - 1, read + 1, 0), last + 1)]
+            read = max(read, last)
     tags: dict[int, dict[int, tuple[int, int]]] = {}
     middle = np.abs(np.arange(WINDOW) - WINDOW // 2)
     for a in range(0, len(places), 512):
@@ -138,8 +159,9 @@ def tagged_spans(tagger: Tagger, texts: list[str]) -> list[list[Span]]:
 
 
 def find_spans(text: list[str], tagger: Tagger | None) -> list[tuple[list[Span], list[Span]]]:
-    """For each text the checked pattern matches, and the spans that the tagger adds. An added
-    span touches no checked match, and is not mostly one match that failed its check."""
+    """For each text the checked pattern matches, and the spans added to them: values named as
+    credentials, and what the tagger sees elsewhere. An added span touches no checked match, and
+    the tagger's are not mostly one match that failed its check."""
     added = tagged_spans(tagger, text) if tagger else [[] for _ in text]
     out = []
     for t, more in zip(text, added):
@@ -148,9 +170,15 @@ def find_spans(text: list[str], tagger: Tagger | None) -> list[tuple[list[Span],
         for _, a, b, passed in known:
             taken[a:b] |= passed
         failed = [c[1:3] for c in known if not c[3] and c[2] - c[1] > MIN_ADDED_CHARS // 2]
-        new = [(k, a, b) for k, a, b in more if b - a >= MIN_ADDED_CHARS and _TRIGGER.search(t, a, b) and not taken[a:b].any()
-               and not any(2 * (min(b, d) - max(a, c)) > b - a for c, d in failed)]
-        out.append((sorted((c[:3] for c in known if c[3]), key=_order), new))
+        named = [s for s in named_credentials(t) if not taken[s[1]:s[2]].any()]
+        for _, a, b in named:
+            taken[a:b] = True
+        # Only credentials can do without digits and at signs; short ones, and those in a passage
+        # in capitals, are mostly words.
+        letters = lambda k, a, b: k == "credential" and b - a >= MIN_ADDED_LETTERS and not (t[max(a - 20, 0):a] + t[b:b + 20]).isupper()
+        new = [(k, a, b) for k, a, b in more if b - a >= MIN_ADDED_CHARS
+               and (_DIGIT_OR_AT.search(t, a, b) or letters(k, a, b)) and not taken[a:b].any() and not any(2 * (min(b, d) - max(a, c)) > b - a for c, d in failed)]
+        out.append((sorted((c[:3] for c in known if c[3]), key=_order), named + new))
     return out
 
 
@@ -166,7 +194,7 @@ def sample_tagger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """Fit a tagger on labelled documents among those whose ids have the smallest hashes."""
     ids = docs.select(id_col).where(F.col(id_col).isNotNull()).orderBy(F.xxhash64(id_col), id_col).limit(SAMPLE_DOCS)
     chosen = [r[0] for r in ids.collect()]
-    rows = (docs.where(F.col(id_col).isin(chosen) & F.col(text_col).rlike("[0-9@]")).select(id_col, text_col)
+    rows = (docs.where(F.col(id_col).isin(chosen) & F.col(text_col).rlike("[0-9@]|" + _NAMED)).select(id_col, text_col)
             .orderBy(F.xxhash64(id_col), id_col, text_col).limit(LABELLED_DOCS).collect())
     texts = [r[1] for r in rows]
     return fit_tagger(texts, [labelled_spans(t) for t in texts])
@@ -186,7 +214,7 @@ def personal_data(docs: DataFrame, tagger: Tagger | None = None, id_col: str = "
     def run(batches):
         for batch in batches:
             texts = batch.column(1)
-            with_data = np.flatnonzero(pc.match_substring_regex(texts, "[0-9@]").fill_null(False).to_numpy(zero_copy_only=False))
+            with_data = np.flatnonzero(pc.match_substring_regex(texts, f"{_TRIGGER.pattern}|{_NAMED}").fill_null(False).to_numpy(zero_copy_only=False))
             found = dict(zip(with_data.tolist(), find_spans(texts.take(pa.array(with_data)).to_pylist(), shared.value)))
             rows = [found.get(i, ([], [])) for i in range(batch.num_rows)]
             yield pa.RecordBatch.from_arrays([

@@ -311,3 +311,13 @@ def test_tagger_finds_held_out_credentials(spark):
     rows = [(1, test[0]), (2, None), (3, ""), (4, "ip 10.0.0.1, 300.1.1.1; +1 (555) 010-0199")]
     found = _by_id(pii.personal_data(spark.createDataFrame(rows, "doc_id long, text string"), tagger))
     assert found[1][0] == 1 and found[4][:4] == (0, 1, 0, 1) and found[2] == found[3] == (0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "")
+
+
+def test_credentials_without_digits(spark):
+    """Made-up passwords of letters only."""
+    texts = ['then set password = "correcthorsebattery" and go on', "API_KEY: abcdefghijklmnop"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = _by_id(pii.personal_data(rows))
+    for i, value in enumerate(("correcthorsebattery", "abcdefghijklmnop")):
+        at = texts[i].index(value)
+        assert found[i][5] == f"credential:{at}:{at + len(value)}"
