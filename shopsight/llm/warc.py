@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import groupby
@@ -46,13 +47,19 @@ def url_key(url: str | None) -> str:
     return f"{key}){parts.path or '/'}" + (f"?{parts.query}" if parts.query else "")
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def page_order(page_id: int | None) -> tuple[bool, int]:
+    """Sort key of a page id; pages without one come first."""
+    return page_id is not None, page_id or 0
+
+
+def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One WARC/1.1 record: the response, or a revisit that keeps only the HTTP header, whose
-    Content-Length still tells the payload's size."""
+    Content-Length still tells the payload's size. A page without an id gets a random record id."""
+    name = f"urn:uuid:{uuid.uuid4()}" if page_id is None else f"urn:page:{page_id}"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     body = http if refers_to is not None else http + payload
     head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-            f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {date}"]
+            f"WARC-Record-ID: <{name}>", f"WARC-Date: {date}"]
     if url is not None:
         head.append(f"WARC-Target-URI: {quote(url, safe='%/:=&?~#+!$,;@()*[]' + chr(39))}")
     if refers_to is not None:
@@ -121,10 +128,10 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, da
 
     Of pages with equal payloads of at least ``min_revisit_bytes`` bytes, the one with the
     largest id is stored in full and the others refer to it. A null page text is an empty
-    payload; rows without an id are not archived; repeated rows are archived each.
+    payload; rows without an id are stored in full; repeated rows are archived each.
     """
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"),
-                        F.coalesce(F.col(html_col), F.lit("")).cast("binary").alias("payload")).where("id is not null")
+                        F.coalesce(F.col(html_col), F.lit("")).cast("binary").alias("payload"))
     digests = rows.where(F.octet_length("payload") >= min_revisit_bytes).select("id", F.unhex(F.sha1("payload")).alias("digest"))
     latest = digests.groupBy("digest").agg(F.max("id").alias("latest"), F.min("id").alias("first")).where("first < latest")
     revisits = (digests.join(latest, "digest").where("id < latest")
@@ -151,7 +158,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, da
 def read_captures(archives: DataFrame, folder: str) -> DataFrame:
     """Captures of one archive after another, each archive's sorted by URL key, time and page."""
     schema = pa.schema([(f.split()[0], pa.int64() if f.endswith("long") else pa.string()) for f in CAPTURE.split(", ")])
-    number = lambda urn: int(urn.rsplit(":", 1)[1].rstrip(">")) if urn else None
+    number = lambda urn: int(urn.rsplit(":", 1)[1].rstrip(">")) if urn and urn.startswith("<urn:page:") else None
 
     def run(batches):
         system, root = open_folder(folder)
@@ -167,7 +174,7 @@ def read_captures(archives: DataFrame, folder: str) -> DataFrame:
                         url = fields.get("WARC-Target-URI")
                         captures.append((url_key(url), fields["WARC-Date"], number(fields["WARC-Record-ID"]), url,
                                          fields["WARC-Type"], number(fields.get("WARC-Refers-To")), size, digest, archive, offset))
-                captures.sort(key=lambda c: c[:3])
+                captures.sort(key=lambda c: (*c[:2], page_order(c[2])))
                 for a in range(0, len(captures), 10_000):
                     yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*captures[a:a + 10_000]), schema)],
                                                      schema=schema)
@@ -186,7 +193,7 @@ def capture_history(captures: DataFrame) -> DataFrame:
             return
         runs = [list(r) for _, r in groupby(zip(*(c.to_pylist() for c in table.select(["archive", "url_key", "captured_at", "page_id"]).columns),
                                                 range(table.num_rows)), key=lambda row: row[0])]
-        order = [row[-1] for row in merge_runs([[r[1:] for r in one] for one in runs])]
+        order = [row[-1] for row in merge_runs([[(*r[1:3], page_order(r[3]), r[4]) for r in one] for one in runs])]
         yield from table.take(pa.array(order)).combine_chunks().to_batches()
 
     ranges = captures.repartitionByRange("url_key", "captured_at", "page_id")

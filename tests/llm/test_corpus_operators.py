@@ -134,7 +134,7 @@ def test_token_files_round_trip(docs, empty, tmp_path, name):
 
 def test_warc_round_trip(spark, tmp_path):
     pages = [(1, "http://b.example/x", "same"), (2, "http://a.example/", "same"), (3, None, None), (4, "http://a.example/é y", ""),
-             (5, "http://www.a.example:81/?q=1", "ü" * 90_000), (None, "http://c.example", "lost"), (2, "http://a.example/", "same")]
+             (5, "http://www.a.example:81/?q=1", "ü" * 90_000), (None, "http://c.example", "no id"), (None, "http://c.example", "same"), (2, "http://a.example/", "same")]
     frame = spark.createDataFrame([(*p, "x") for p in pages], "page_id long, url string, html string, archive string").repartition(3)
     archives = warc.write_archives(frame, str(tmp_path / "warc"))
     rows = warc.capture_history(warc.read_captures(archives, str(tmp_path / "warc"))).collect()
@@ -144,10 +144,9 @@ def test_warc_round_trip(spark, tmp_path):
         last[html or ""] = max(page, last.get(html or "", 0))
     want = []
     for page, _, html in pages:
-        if page is not None:
-            data, final = (html or "").encode(), last[html or ""]
-            want.append((page, len(data), base64.b32encode(hashlib.sha1(data).digest()).decode(), final if final != page else None))
-    assert sorted((r.page_id, r.payload_bytes, r.payload_digest, r.refers_to) for r in rows) == sorted(want)
+        data, final = (html or "").encode(), page and last[html or ""]
+        want.append((page, len(data), base64.b32encode(hashlib.sha1(data).digest()).decode(), final if final != page else None))
+    assert sorted(((r.page_id, r.payload_bytes, r.payload_digest, r.refers_to) for r in rows), key=str) == sorted(want, key=str)
 
 
 def test_loser_tree_merges_any_runs():
