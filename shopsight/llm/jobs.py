@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopsight.llm import (decontaminate, licenses, mixing, near_dedup, page_text, pii, quality, substring_dedup,
-                           token_files, warc)
+from shopsight.llm import (centroids, decontaminate, licenses, mixing, near_dedup, packing, page_text, pii, quality,
+                           substring_dedup, token_files, vector_codes, warc)
 from shopsight.session import job_dir
 from shopsight.sources.tables import table_path
 
@@ -78,3 +78,22 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices found in documents."""
     return licenses.license_notices(_table(spark, data_dir, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A short code for each embedding, and how far the coded vector is off."""
+    return vector_codes.compression_report(_table(spark, data_dir, "embeddings"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each document lies in training sequences of 2,048 tokens.
+
+    ``tokenizer`` is a tokenizer file; by default word_bpe_49k.json of $TOKENIZER_DIR.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.packing_report(_table(spark, data_dir, "documents"), tokenizer)
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of each embedding, with the spread of its cluster and of all."""
+    return centroids.cluster_vectors(_table(spark, data_dir, "embeddings"))
