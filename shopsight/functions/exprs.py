@@ -8,7 +8,8 @@ whole-stage code generation; nothing calls back into Python per row.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,11 +23,17 @@ MONEY = "decimal(38,9)"
 # A plain decimal number: optional sign, digits with an optional fraction, or a bare fraction.
 PLAIN_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
 
-# Sale-time text formats accepted for uploaded dates, in order of preference:
-# yyyy-MM-dd HH:mm:ss, then yyyy-MM-dd (midnight), then MM/dd/yyyy (midnight).
-_DATE_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])\z"
-_ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
-_US_DATE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
+# Sale-time layouts accepted for uploaded dates, in order of preference; without a time
+# they mean midnight.
+SALE_TIME_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "MM/dd/yyyy")
+# Layouts that the exports of different till systems use: day, month and year in one of three
+# ways, alone or followed by a time of day.
+TILL_FORMATS = tuple(f"{day}[{mark}HH:mm[:ss]]" for mark in (" ", "T")
+                     for day in ("yyyy-MM-dd", "MM/dd/yyyy", "dd MMM yyyy"))
+
+_MONTHS = "JanFebMarAprMayJunJulAugSepOctNovDec"
+_DATE_PARTS = {"yyyy": "([0-9]{4})", "MMM": f"({'|'.join(re.findall('...', _MONTHS))})", "MM": "([0-9]{2})",
+               "dd": "([0-9]{2})", "HH": "([0-9]{2})", "mm": "([0-9]{2})", "ss": "([0-5][0-9])"}
 
 
 def _col(c: Column | str) -> Column:
@@ -111,31 +118,33 @@ def numeric_text(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "").rlike(PLAIN_NUMBER)
 
 
-def _make_ts(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column) -> Column:
-    return F.call_function("try_make_timestamp_ntz", y, mo, d, h, mi, s)
+def _iso_text(text: Column, layout: str) -> Column:
+    """Text in a date layout as ``yyyy-MM-dd HH:mm:ss``, absent time parts left out; else null."""
+    tokens = re.findall("|".join(_DATE_PARTS) + "|.", layout)
+    marks = {"[": "(?:", "]": ")?"}
+    pattern = "^" + "".join(_DATE_PARTS.get(t) or marks.get(t) or re.escape(t) for t in tokens) + r"\z"
+    groups = {t: f"${i}" for i, t in enumerate([t for t in tokens if t in _DATE_PARTS], 1)}
+
+    def part(template: str) -> Column:
+        return F.regexp_replace(text, pattern, re.sub("[A-Za-z]+", lambda m: groups.get(m[0], ""), template))
 
+    if "MMM" in groups:
+        month = ((F.call_function("instr", F.lit(_MONTHS), part("MMM")) + 2) / 3).cast("int").cast("string")
+        iso = F.concat(part("yyyy-"), F.lpad(month, 2, "0"), part("-dd HH:mm:ss"))
+    else:
+        iso = part("yyyy-MM-dd HH:mm:ss")
+    return F.when(text.rlike(pattern), F.btrim(iso, F.lit(" :")))
 
-def parse_sale_time(c: Column | str) -> Column:
-    """Parse sale-time text into a zone-less timestamp; impossible or other text is null.
 
-    Accepts ``yyyy-MM-dd HH:mm:ss``, then ``yyyy-MM-dd`` and ``MM/dd/yyyy`` at midnight.
+def parse_sale_time(c: Column | str, formats: Sequence[str] = SALE_TIME_FORMATS) -> Column:
+    """Parse sale-time text into a zone-less timestamp; impossible dates and other text are null.
+
+    ``formats`` are tried in order. They are made of ``yyyy``, ``MM``, ``MMM`` (English short
+    name), ``dd``, ``HH``, ``mm`` and ``ss``, with ``[...]`` around what may be absent; other
+    characters stand for themselves. Absent time parts are 0.
     """
     text = _col(c)
-
-    def grp(pattern: str, i: int) -> Column:
-        return F.regexp_extract(text, pattern, i).cast("int")
-
-    zero = F.lit(0)
-    full = F.when(text.rlike(_DATE_TIME), _make_ts(
-        grp(_DATE_TIME, 1), grp(_DATE_TIME, 2), grp(_DATE_TIME, 3),
-        grp(_DATE_TIME, 4), grp(_DATE_TIME, 5), grp(_DATE_TIME, 6).cast("decimal(8,6)")))
-    iso = F.when(text.rlike(_ISO_DATE), _make_ts(
-        grp(_ISO_DATE, 1), grp(_ISO_DATE, 2), grp(_ISO_DATE, 3), zero, zero,
-        zero.cast("decimal(8,6)")))
-    us = F.when(text.rlike(_US_DATE), _make_ts(
-        grp(_US_DATE, 3), grp(_US_DATE, 1), grp(_US_DATE, 2), zero, zero,
-        zero.cast("decimal(8,6)")))
-    return F.coalesce(full, iso, us)
+    return F.coalesce(*[_iso_text(text, layout) for layout in formats]).try_cast("timestamp_ntz")
 
 
 def require_columns(df: DataFrame, columns: Iterable[str], what: str) -> None:

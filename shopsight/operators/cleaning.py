@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopsight.functions.exprs import numeric_text, parse_sale_time, plain_number
+from shopsight.functions.exprs import SALE_TIME_FORMATS, numeric_text, parse_sale_time, plain_number
 
 # Columns of the joined sales lines filled with their whole-table mean / most frequent value.
 MEAN_FILLED = ["Quantity", "DiscountPercent", "FinalAmount", "CostPrice", "SellingPrice",
@@ -142,9 +142,9 @@ def clean_sales(joined: DataFrame) -> DataFrame:
     return impute(joined, numeric, text)
 
 
-def column_shares(df: DataFrame) -> DataFrame:
-    """Per column: ``date_share`` (share of non-null values that parse as sale times,
-    null without any) and ``numeric_share`` (share of all rows holding a plain number).
+def column_shares(df: DataFrame, formats: Sequence[str] = SALE_TIME_FORMATS) -> DataFrame:
+    """Per column: ``date_share`` (share of non-null values that parse as sale times in one of
+    ``formats``, null without any) and ``numeric_share`` (share of all rows holding a plain number).
 
     Temporal columns count as fully dates and numeric columns as fully numbers.
     One aggregation computes the shares of every column.
@@ -160,7 +160,7 @@ def column_shares(df: DataFrame) -> DataFrame:
             is_date, is_num = F.lit(False), col.isNotNull()
         else:
             text = col.cast("string")
-            is_date, is_num = parse_sale_time(text).isNotNull(), numeric_text(text)
+            is_date, is_num = parse_sale_time(text, formats).isNotNull(), numeric_text(text)
         aggs.append(F.count(F.when(is_date, 1)).alias(f"d__{c}"))
         aggs.append(F.count(F.when(is_num, 1)).alias(f"x__{c}"))
     one = df.agg(*aggs)
@@ -173,8 +173,8 @@ def column_shares(df: DataFrame) -> DataFrame:
     return one.select(F.inline(F.array(*rows)))
 
 
-def column_roles(df: DataFrame, date_threshold: float = 0.8,
-                 numeric_threshold: float = 0.5) -> DataFrame:
+def column_roles(df: DataFrame, date_threshold: float = 0.8, numeric_threshold: float = 0.5,
+                 formats: Sequence[str] = SALE_TIME_FORMATS) -> DataFrame:
     """Role of every column, tested in order: id, datetime, numeric, categorical.
 
     id: the name contains upper-case ``ID``. datetime: a temporal column, or at
@@ -183,7 +183,7 @@ def column_roles(df: DataFrame, date_threshold: float = 0.8,
     nulls included, hold a plain number. Otherwise categorical.
     """
     kinds = {f.name: f.dataType for f in df.schema.fields}
-    shares = column_shares(df)
+    shares = column_shares(df, formats)
     temporal = [c for c, k in kinds.items() if isinstance(k, TIME_TYPES)]
     numeric = [c for c, k in kinds.items() if isinstance(k, NUMERIC_TYPES)]
     ids = [c for c in kinds if is_id_column(c)]
@@ -236,7 +236,8 @@ def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
                       F.col("non_null").cast("bigint"))
 
 
-def type_by_roles(df: DataFrame, roles: dict[str, str]) -> DataFrame:
+def type_by_roles(df: DataFrame, roles: dict[str, str],
+                  formats: Sequence[str] = SALE_TIME_FORMATS) -> DataFrame:
     """Convert columns by role: ids to text, datetimes to zone-less timestamps (text parsed
     strictly), numerics to doubles (text as plain numbers), categoricals unchanged.
     Columns are ordered ids, numerics, categoricals, datetimes."""
@@ -247,7 +248,7 @@ def type_by_roles(df: DataFrame, roles: dict[str, str]) -> DataFrame:
         if role == "id":
             return col.cast("string").alias(c)
         if role == "datetime":
-            return (parse_sale_time(col) if kinds[c] == "string"
+            return (parse_sale_time(col, formats) if kinds[c] == "string"
                     else col.cast("timestamp_ntz")).alias(c)
         if role == "numeric":
             return (plain_number(col) if kinds[c] == "string" else col.cast("double")).alias(c)
@@ -260,7 +261,8 @@ def type_by_roles(df: DataFrame, roles: dict[str, str]) -> DataFrame:
 
 def clean_by_roles(df: DataFrame, overrides: dict[str, str] | None = None,
                    date_threshold: float = 0.8, numeric_threshold: float = 0.5,
-                   demote_below: int | None = None) -> tuple[DataFrame, DataFrame]:
+                   demote_below: int | None = None,
+                   formats: Sequence[str] = SALE_TIME_FORMATS) -> tuple[DataFrame, DataFrame]:
     """Infer column roles from names and content, type the columns, then fill nulls:
     numerics with their mean, categoricals with their mode; ids and datetimes keep nulls.
 
@@ -269,29 +271,31 @@ def clean_by_roles(df: DataFrame, overrides: dict[str, str] | None = None,
     categorical. One aggregation infers every role.
     """
     roles = {r["column"]: r["role"]
-             for r in column_roles(df, date_threshold, numeric_threshold).collect()}
+             for r in column_roles(df, date_threshold, numeric_threshold, formats).collect()}
     if demote_below is not None:
-        typed0 = type_by_roles(df, roles)
+        typed0 = type_by_roles(df, roles, formats)
         roles = demote_low_cardinality(typed0, roles, demote_below)
     roles.update(overrides or {})
-    typed = type_by_roles(df, roles)
+    typed = type_by_roles(df, roles, formats)
     numeric = [c for c in typed.columns if roles.get(c) == "numeric"]
     text = [c for c in typed.columns if roles.get(c, "categorical") == "categorical"]
     return typed, impute(typed, numeric, text)
 
 
-def detect_datetime_columns(df: DataFrame, threshold: float = 0.8) -> list[str]:
+def detect_datetime_columns(df: DataFrame, threshold: float = 0.8,
+                            formats: Sequence[str] = SALE_TIME_FORMATS) -> list[str]:
     """Columns that hold sale times: temporal columns, and text columns of which at least
     ``threshold`` of the non-null values parse (see ``parse_sale_time``)."""
-    return [r["column"] for r in column_shares(df).collect()
+    return [r["column"] for r in column_shares(df, formats).collect()
             if r["date_share"] is not None and r["date_share"] >= threshold
             and not is_id_column(r["column"])]
 
 
-def coerce_datetimes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def coerce_datetimes(df: DataFrame, columns: Sequence[str],
+                     formats: Sequence[str] = SALE_TIME_FORMATS) -> DataFrame:
     """Parse the given text columns into zone-less timestamps; failures become null."""
     kinds = dict(df.dtypes)
-    return df.withColumns({c: parse_sale_time(F.col(c)) if kinds[c] == "string"
+    return df.withColumns({c: parse_sale_time(F.col(c), formats) if kinds[c] == "string"
                            else F.col(c).cast("timestamp_ntz") for c in columns})
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Standard sales columns and their header aliases, lower-case, in priority order
@@ -139,13 +139,23 @@ def column_match_report(spark: SparkSession, headers: Sequence[str],
     return spark.createDataFrame(rows, "pos int, standard_column string, matched_column string")
 
 
+def amount_from_price() -> Column:
+    """A line's amount from ``SellingPrice``, ``Quantity`` and ``DiscountPercent``."""
+    return F.col("SellingPrice") * F.col("Quantity") * (1 - F.col("DiscountPercent") / 100)
+
+
+def discount_from_amount(base: str = "CostPrice") -> Column:
+    """A line's discount percent relative to its ``base`` price; null if that amounts to 0."""
+    gross = F.col(base) * F.col("Quantity")
+    return F.try_divide(gross - F.col("FinalAmount"), F.nullif(gross, F.lit(0.0))) * 100
+
+
 def derive_final_amount(df: DataFrame) -> DataFrame:
     """Add ``FinalAmount = SellingPrice * Quantity * (1 - DiscountPercent / 100)`` when the
     export has no amount column; null where an input is null."""
     if "FinalAmount" in df.columns or not {"SellingPrice", "Quantity", "DiscountPercent"} <= set(df.columns):
         return df
-    amount = F.col("SellingPrice") * F.col("Quantity") * (1 - F.col("DiscountPercent") / 100)
-    return df.withColumn("FinalAmount", amount)
+    return df.withColumn("FinalAmount", amount_from_price())
 
 
 def derive_discount_percent(df: DataFrame, base: str = "CostPrice") -> DataFrame:
@@ -154,6 +164,4 @@ def derive_discount_percent(df: DataFrame, base: str = "CostPrice") -> DataFrame
     null or the base amount is 0 (profitable lines come out negative)."""
     if "DiscountPercent" in df.columns or not {base, "Quantity", "FinalAmount"} <= set(df.columns):
         return df
-    gross = F.col(base) * F.col("Quantity")
-    pct = F.try_divide(gross - F.col("FinalAmount"), F.nullif(gross, F.lit(0.0))) * 100
-    return df.withColumn("DiscountPercent", pct)
+    return df.withColumn("DiscountPercent", discount_from_amount(base))

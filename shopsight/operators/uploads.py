@@ -9,11 +9,13 @@ batching, and re-applying an upload changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopsight.functions.exprs import parse_sale_time, plain_number, require_columns
+from shopsight.functions.exprs import SALE_TIME_FORMATS, parse_sale_time, plain_number, require_columns
 from shopsight.operators.cleaning import impute, is_id_column
 
 ID_COLUMNS = ["TransactionID", "CustomerID", "ProductID"]
@@ -27,15 +29,21 @@ UPLOAD_METADATA = ["source_file", "uploaded_at", "row_no"]
 REQUIRED = ["TransactionID", "CustomerID"]
 
 
+def standard_roles(df: DataFrame) -> dict[str, str]:
+    """Roles of the standard columns that ``df`` has (see ``cleaning.column_roles``)."""
+    roles = {"id": ID_COLUMNS, "datetime": SALE_TIME + OTHER_TIMES, "numeric": MEASURES, "categorical": TEXTS}
+    return {c: role for role, columns in roles.items() for c in columns if c in df.columns}
+
+
 def require_keys(std: DataFrame) -> None:
     """Fail, naming the columns, when an export has no ``TransactionID`` or ``CustomerID``."""
     require_columns(std, REQUIRED, "loading an upload")
 
 
-def type_upload(std: DataFrame) -> DataFrame:
+def type_upload(std: DataFrame, formats: Sequence[str] = SALE_TIME_FORMATS) -> DataFrame:
     """Type standardised upload rows, keeping nulls.
 
-    Ids stay text; sale times parse strictly (see ``parse_sale_time``); measures
+    Ids stay text; sale times in one of ``formats`` parse strictly (see ``parse_sale_time``); measures
     are plain decimal numbers, anything else null. Other columns keep names and
     values. Order: ids, Date, measures, texts, other dates, other columns, then
     upload metadata.
@@ -47,7 +55,7 @@ def type_upload(std: DataFrame) -> DataFrame:
         if c in ID_COLUMNS:
             return col.cast("string").alias(c)
         if c in SALE_TIME or c in OTHER_TIMES:
-            return (parse_sale_time(col) if kinds[c] == "string" else col.cast("timestamp_ntz")).alias(c)
+            return (parse_sale_time(col, formats) if kinds[c] == "string" else col.cast("timestamp_ntz")).alias(c)
         if c in MEASURES:
             return (plain_number(col) if kinds[c] == "string" else col.cast("double")).alias(c)
         return col.alias(c)

@@ -38,11 +38,15 @@ UPLOAD_ROWS = _schema(
     ("product_type", _S), ("qty", _S), ("sell_price", _S), ("unit_cost", _S),
     ("discount_rate", _S), ("total_amount", _S), ("payment_mode", _S), ("store_note", _S))
 
+MIXED_EXPORTS = _schema(("source_file", _S), ("uploaded_at", _TS), ("row_no", _L),
+                        ("headers", T.ArrayType(_S)), ("cells", T.ArrayType(_S)))
+
 SCHEMAS = {
     "purchase_lines": PURCHASE_LINES,
     "product_master": PRODUCT_MASTER,
     "customer_master": CUSTOMER_MASTER,
     "upload_rows": UPLOAD_ROWS,
+    "mixed_exports": MIXED_EXPORTS,
 }
 
 
