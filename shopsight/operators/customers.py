@@ -2,11 +2,15 @@
 
 All are ``groupBy("CustomerID")`` aggregations; Spark combines them map-side,
 and distinct order counts are planned as a ``(customer, order)`` aggregation
-first, so the hot walk-in customer never gathers its lines in one task.
+first. A join with the customer master before them would gather the lines of the
+hot walk-in customer in one task, so the master can be given separately: it then
+meets one row per customer.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,27 +26,36 @@ def unit_price_column(df: DataFrame, price_col: str | None = None) -> str:
                      f"available: {', '.join(df.columns)}")
 
 
-def rfm(joined: DataFrame) -> DataFrame:
+def _repeat_by_master(per: DataFrame, master: DataFrame | None, summed: Sequence[str]) -> DataFrame:
+    """Customers that ``master`` holds, one row each. A customer with several master rows has
+    each of its lines as often, so its ``summed`` columns are added up as often."""
+    if master is None:
+        return per
+    rest = [c for c in per.columns if c != "CustomerID"]
+    return (per.join(master.select("CustomerID"), "CustomerID").groupBy("CustomerID")
+            .agg(*[(F.sum(c).cast(per.schema[c].dataType) if c in summed else F.max(c)).alias(c) for c in rest]))
+
+
+def rfm(lines: DataFrame, master: DataFrame | None = None) -> DataFrame:
     """Recency, frequency and monetary value per non-null customer.
 
     snapshot = latest non-null ``Date`` over all lines + 1 day (one global
     aggregate, as a scalar subquery). Recency = whole days from the customer's latest date to the
     snapshot (null without dates); Frequency = distinct orders; Monetary = exact
     sum of ``FinalAmount`` (0 if none). Without a ``FinalAmount`` column, spend is
-    ``Quantity * unit price``.
+    ``Quantity * unit price``. With ``master``, the result is that of lines joined to it.
     """
-    require_columns(joined, ["CustomerID", "TransactionID", "Date"], "rfm")
-    if "FinalAmount" not in joined.columns:
-        price = unit_price_column(joined)
-        joined = joined.withColumn("FinalAmount", F.col("Quantity") * F.col(price))
-    snapshot = joined.agg((F.max("Date") + F.expr("INTERVAL 1 DAY")).alias("s")).scalar()
-    per = (joined.where(F.col("CustomerID").isNotNull()).groupBy("CustomerID")
-           .agg(F.max("Date").alias("__last"),
-                F.count_distinct("TransactionID").alias("Frequency"),
-                F.coalesce(exact_sum("FinalAmount"), F.lit(0)).cast("double").alias("Monetary")))
-    recency = days_between("__last", snapshot)
-    return per.select("CustomerID", recency.alias("Recency"),
-                      F.col("Frequency").cast("bigint"), "Monetary")
+    require_columns(lines, ["CustomerID", "TransactionID", "Date"], "rfm")
+    if "FinalAmount" not in lines.columns:
+        price = unit_price_column(lines)
+        lines = lines.withColumn("FinalAmount", F.col("Quantity") * F.col(price))
+    buyers = lines.where(F.col("CustomerID").isNotNull()).groupBy("CustomerID")
+    dates = lines if master is None else _repeat_by_master(buyers.agg(F.max("Date").alias("Date")), master, [])
+    snapshot = dates.agg((F.max("Date") + F.expr("INTERVAL 1 DAY")).alias("s")).scalar()
+    per = _repeat_by_master(buyers.agg(F.max("Date").alias("__last"), F.count_distinct("TransactionID").alias("Frequency"),
+                                       exact_sum("FinalAmount").alias("Monetary")), master, ["Monetary"])
+    return per.select("CustomerID", days_between("__last", snapshot).alias("Recency"), F.col("Frequency").cast("bigint"),
+                      F.coalesce("Monetary", F.lit(0)).cast("double").alias("Monetary"))
 
 
 def clv_lines(joined: DataFrame, price_col: str | None = None) -> DataFrame:
@@ -64,19 +77,17 @@ def gross_amount_fallback(joined: DataFrame, price_col: str | None = None) -> Da
                          (F.col("Quantity") * F.col(price)).alias("GrossAmount"))
 
 
-def clv_features(lines: DataFrame) -> DataFrame:
+def clv_features(lines: DataFrame, master: DataFrame | None = None) -> DataFrame:
     """Per customer: distinct orders, exact spend, mean discount and quantity, age in whole
-    days between first and last line, and line count. Null means and ages become 0."""
-    return (lines.where(F.col("CustomerID").isNotNull()).groupBy("CustomerID")
-            .agg(F.count_distinct("TransactionID").cast("bigint").alias("Frequency"),
-                 F.coalesce(exact_sum("FinalAmount"), F.lit(0)).cast("double").alias("Monetary"),
-                 F.coalesce(F.avg(F.col("DiscountPercent").cast(MONEY)).cast("double"),
-                            F.lit(0.0)).alias("AvgDiscount"),
-                 F.coalesce(F.avg(F.col("Quantity").cast(MONEY)).cast("double"),
-                            F.lit(0.0)).alias("AvgQuantity"),
-                 F.coalesce(days_between(F.min("Date"), F.max("Date")), F.lit(0))
-                 .cast("bigint").alias("CustomerAge"),
-                 F.count(F.lit(1)).cast("bigint").alias("TotalTransactions")))
+    days between first and last line, and line count. Null means and ages become 0. With
+    ``master``, the result is that of lines joined to it."""
+    per = (lines.where(F.col("CustomerID").isNotNull()).groupBy("CustomerID")
+           .agg(F.count_distinct("TransactionID").cast("bigint").alias("Frequency"), exact_sum("FinalAmount").alias("Monetary"),
+                F.avg(F.col("DiscountPercent").cast(MONEY)).alias("AvgDiscount"), F.avg(F.col("Quantity").cast(MONEY)).alias("AvgQuantity"),
+                days_between(F.min("Date"), F.max("Date")).alias("CustomerAge"), F.count(F.lit(1)).alias("TotalTransactions")))
+    per = _repeat_by_master(per, master, ["Monetary", "TotalTransactions"])
+    return per.select("CustomerID", "Frequency", *[F.coalesce(F.col(c), F.lit(0)).cast(kind).alias(c) for c, kind in (
+        ("Monetary", "double"), ("AvgDiscount", "double"), ("AvgQuantity", "double"), ("CustomerAge", "bigint"), ("TotalTransactions", "bigint"))])
 
 
 def customer_retention(lines: DataFrame) -> DataFrame:

@@ -25,6 +25,13 @@ CUSTOMER_COLUMNS = ["CustomerName", "CustomerType", "AgeGroup", "Gender", "Locat
 SALES_COLUMNS = LINE_COLUMNS + PRODUCT_COLUMNS + CUSTOMER_COLUMNS
 
 
+def product_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Purchase lines inner-joined to products only: the star join's lines before the customer
+    master, for results that meet it later with one row per customer."""
+    p_cols = ["ProductID"] + [c for c in products.columns if c != "ProductID"]
+    return lines.join(products.select(*p_cols), "ProductID", "inner").select(*lines.columns, *p_cols[1:])
+
+
 def star_join(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Purchase lines inner-joined to products on ``ProductID`` and customers on ``CustomerID``.
 
@@ -33,12 +40,9 @@ def star_join(lines: DataFrame, products: DataFrame, customers: DataFrame) -> Da
     line columns, then product and customer attributes, each once.
     """
     require_columns(lines, ["ProductID", "CustomerID"], "star_join")
-    p_cols = ["ProductID"] + [c for c in products.columns if c != "ProductID"]
     c_cols = ["CustomerID"] + [c for c in customers.columns if c != "CustomerID"]
-    joined = (lines.join(products.select(*p_cols), "ProductID", "inner")
-              .join(customers.select(*c_cols), "CustomerID", "inner"))
-    order = [c for c in lines.columns] + p_cols[1:] + c_cols[1:]
-    return joined.select(*order)
+    known = product_lines(lines, products)
+    return known.join(customers.select(*c_cols), "CustomerID", "inner").select(*known.columns, *c_cols[1:])
 
 
 def orphan_lines(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shopsight.models import clv, forecast, prep, segments
 from shopsight.models.prep import select_numeric_features as numeric_features
 from shopsight.operators import customers
-from shopsight.plans.sales import joined_lines
+from shopsight.plans.sales import clv_features, joined_lines, rfm
 from shopsight.session import job_dir, shared_dir
 
 
@@ -103,17 +103,20 @@ def forecast_summary_of(joined: DataFrame) -> DataFrame:
 def segment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled RFM features of customers with all three values, checkpointed."""
     shared_dir(spark)
-    return segments.scaled_rfm(customers.rfm(joined_lines(spark, data_dir))).checkpoint()
+    return segments.scaled_rfm(rfm(spark, data_dir)).checkpoint()
 
 
 def _segmentation(spark: SparkSession, data_dir: str):
-    return segmentation_of(joined_lines(spark, data_dir))
+    return _segmented(segment_features(spark, data_dir))
 
 
 def segmentation_of(joined: DataFrame):
     """(features, curve, fitted segmentation) over given joined lines."""
     shared_dir(joined.sparkSession)
-    feats = segments.scaled_rfm(customers.rfm(joined)).checkpoint()
+    return _segmented(segments.scaled_rfm(customers.rfm(joined)).checkpoint())
+
+
+def _segmented(feats: DataFrame):
     sw = segments.sweep(feats)
     k = segments.choose_k(sw.curve, limit=sw.distinct)
     return feats, sw.curve, segments.segment_customers(feats, k, initial=sw.centres.get(k))
@@ -170,14 +173,14 @@ def segmentation_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- lifetime value ----------------------------------------------------------------------
 
 def _clv(spark: SparkSession, data_dir: str) -> clv.LifetimeValue:
-    return clv_of(joined_lines(spark, data_dir))
+    shared_dir(spark)
+    return clv.clv_predict(clv_features(spark, data_dir).checkpoint())
 
 
 def clv_of(joined: DataFrame) -> clv.LifetimeValue:
     """The fitted lifetime-value model over given joined lines."""
     shared_dir(joined.sparkSession)
-    feats = customers.clv_features(customers.clv_lines(joined)).checkpoint()
-    return clv.clv_predict(feats)
+    return clv.clv_predict(customers.clv_features(customers.clv_lines(joined)).checkpoint())
 
 
 def clv_predict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -206,9 +209,8 @@ def clv_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per customer: RFM values, lifetime-value features and segment."""
-    joined = joined_lines(spark, data_dir)
-    base = customers.rfm(joined)
-    feats = customers.clv_features(customers.clv_lines(joined)).select(
+    base = rfm(spark, data_dir)
+    feats = clv_features(spark, data_dir).select(
         "CustomerID", "CustomerAge", "AvgDiscount", "AvgQuantity", "TotalTransactions")
     _, _, seg = _segmentation(spark, data_dir)
     labels = seg.customers.select("CustomerID", "Segment")

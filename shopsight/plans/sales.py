@@ -263,7 +263,8 @@ def inventory_aging_by_id(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
 
 def rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency and monetary value per customer."""
-    return customers.rfm(joined_lines(spark, data_dir))
+    lines, products, master = read_star(spark, data_dir)
+    return customers.rfm(joins.product_lines(lines, products), master)
 
 
 def clv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,7 +274,8 @@ def clv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clv_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer lifetime-value features."""
-    return customers.clv_features(customers.clv_lines(joined_lines(spark, data_dir)))
+    lines, products, master = read_star(spark, data_dir)
+    return customers.clv_features(customers.clv_lines(joins.product_lines(lines, products)), master)
 
 
 def approx_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ import contextlib
 import datetime as dt
 import io
 import random
+import re
 
-from shopsight.operators import kpis
+from shopsight.operators import customers, kpis
 from shopsight.plans import sales
 
 
@@ -126,3 +127,45 @@ def test_monthly_and_category_totals_add_up_to_total_sales(spark, data_root):
     cell_sum = sum(Decimal(str(r.Total_Revenue)) for r in by_cell)
     assert float(cell_sum.quantize(Decimal("0.01"))) == total
     assert abs(sum(r.total_sales for r in by_month) - total) < 0.01 * len(by_month)
+
+
+@contextlib.contextmanager
+def _settings(spark, values):
+    saved = {k: spark.conf.get(k, None) for k in values}
+    for k, v in values.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in saved.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+
+
+def test_gap_jobs_deal_lines_by_customer_and_time_after_a_large_join(spark, data_root):
+    """Joined by customer, the lines of the walk-in account share a task until they are dealt anew."""
+    data = f"{data_root}/odd"
+    for job in (sales.purchase_gaps, sales.kpi_summary, sales.avg_days_between_purchases, sales.customer_purchase_gaps):
+        want = sorted((tuple(r) for r in job(spark, data).collect()), key=repr)
+        with _settings(spark, NO_BROADCAST):
+            got = job(spark, data)
+            plan = _plan(got)
+            assert "SortMergeJoin" in plan
+            assert re.search(r"hashpartitioning\(CustomerID#\d+, __slice#\d+L?, \d+\), REPARTITION_BY_COL", plan)
+            assert sorted((tuple(r) for r in got.collect()), key=repr) == want
+
+
+def test_customer_values_meet_the_master_with_one_row_per_customer(spark, data_root):
+    """Equal to aggregating the joined lines, also for customers with repeated master rows."""
+    data = f"{data_root}/odd"
+    joined = sales.joined_lines(spark, data)
+    for job, want in ((sales.rfm, customers.rfm(joined)), (sales.clv_features, customers.clv_features(customers.clv_lines(joined)))):
+        with _settings(spark, NO_BROADCAST):
+            result = job(spark, data)
+            assert sorted(map(tuple, result.collect())) == sorted(map(tuple, want.collect()))
+            plan = result._jdf.queryExecution().optimizedPlan().toString()
+            lines = [line.strip(" :+-") for line in plan.splitlines()]
+            joins = [i for i, line in enumerate(lines) if line.startswith("Join Inner, (CustomerID")]
+            assert joins and all(any(x.startswith("Aggregate") for x in lines[i + 1:i + 3]) for i in joins)
