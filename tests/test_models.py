@@ -118,3 +118,16 @@ def test_clv_needs_three_customers(spark):
                                "AvgDiscount double, AvgQuantity double, Monetary double")
     with pytest.raises(ValueError, match="3 customers"):
         clv.clv_predict(df)
+
+
+def test_wcss_curve_is_the_same_for_any_partitioning_and_never_rises(spark):
+    import random
+
+    rng = random.Random(9)
+    rows = [(f"C{i}", rng.randint(0, 300), rng.randint(1, 30), rng.lognormvariate(3, 1.5)) for i in range(3000)]
+    rfm = spark.createDataFrame(rows, "CustomerID string, Recency bigint, Frequency bigint, Monetary double")
+    curves = [segments.wcss_curve(segments.scaled_rfm(rfm.repartition(n, "CustomerID"))) for n in (4, 8, 50)]
+    assert curves[0] == curves[1] == curves[2]
+    assert [k for k, _ in curves[0]] == list(range(1, 11))
+    assert all(a >= b for (_, a), (_, b) in zip(curves[0], curves[0][1:]))
+    assert curves[0][0][1] == pytest.approx(3 * len(rows), rel=1e-4)
