@@ -14,16 +14,23 @@ from pyspark.sql import functions as F
 from shopsight.models import clv, forecast, prep, segments
 from shopsight.models.prep import select_numeric_features as numeric_features
 from shopsight.operators import customers
+from shopsight.operators.joins import star_join
 from shopsight.plans.sales import clv_features, joined_lines, rfm
 from shopsight.session import job_dir, shared_dir
+from shopsight.sources.tables import SalesTables, table_path
 
 
 # ---- sales forecast ----------------------------------------------------------------------
 
 def select_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecast's features: numeric joined-line columns except the label and ids."""
-    feats = numeric_features(joined_lines(spark, data_dir))
-    return spark.createDataFrame(list(enumerate(feats, 1)), "pos int, feature string")
+    """The forecast's features: numeric columns of the tables as they are, except the label and ids,
+    as far as the joined lines hold any value of them."""
+    tables = [spark.read.parquet(table_path(data_dir, name)) for name in SalesTables._fields]
+    joined = star_join(*tables)
+    feats = numeric_features(joined)
+    held = joined.agg(*[F.count(c).alias(c) for c in feats])
+    rows = F.array(*[F.struct(F.lit(i).alias("pos"), F.lit(c).alias("feature"), F.col(c).alias("n")) for i, c in enumerate(feats, 1)])
+    return held.select(F.inline(rows)).where("n > 0").select("pos", "feature")
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

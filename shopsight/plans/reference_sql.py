@@ -10,6 +10,7 @@ reference SQL.
 
 from __future__ import annotations
 
+from shopsight.plans.sales import PROFILED
 from shopsight.sources.tables import SCHEMAS
 
 START, END, AS_OF = "1980-01-01", "2030-01-01", "2025-12-31"
@@ -99,7 +100,7 @@ PROFILE_COLUMNS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, '{f.name}' AS \"column\", "
     f"'{_SPARK_TYPE[repr(f.dataType)]}' AS data_type, count(*)::BIGINT AS rows, "
     f"count({f.name})::BIGINT AS non_null FROM {t}"
-    for t, s in SCHEMAS.items() for f in s.fields)
+    for t, s in SCHEMAS.items() if t in PROFILED for f in s.fields)
 
 ORPHAN_LINES_SQL = """
 SELECT TransactionID, CustomerID, ProductID, 'unknown_product' AS reason FROM purchase_lines l

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsight.functions.exprs import exact_sum
 from shopsight.operators import approx, cleaning, customers, filters, joins, kpis, products, quality, reports
 from shopsight.session import job_dir
 from shopsight.sources.tables import read_star, read_table
@@ -19,6 +20,8 @@ from shopsight.sources.tables import read_star, read_table
 # Reporting day used when a job is run without one: the last day of the sales history.
 DEFAULT_AS_OF = dt.date(2025, 12, 31)
 DEFAULT_PERIOD = "year"
+# Tables whose columns are profiled.
+PROFILED = ["purchase_lines", "product_master", "customer_master", "upload_rows"]
 START, END = filters.DEFAULT_START, filters.DEFAULT_END
 
 
@@ -38,16 +41,17 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_by_month(df: DataFrame, path: str) -> None:
-    """Write sales lines partitioned by sale month and clustered by sale time.
+    """Write sales lines partitioned by sale month and sorted by sale time.
 
-    A range partitioning on (month, time) gives each task a contiguous stretch of
-    time, so each writes files for one or two months (not one per month per task),
-    and row groups come out ordered by ``Date`` for tight min/max statistics.
-    Lines without a sale time go to the null partition.
+    Rebalancing gathers each month in few tasks and splits a large one by its measured size,
+    without the sampling pass of a range partitioning, which would run the joins before it
+    twice. Row groups come out ordered by ``Date`` for tight min/max statistics. Lines
+    without a sale time go to the null partition.
     """
     month = F.trunc("Date", "month").alias(filters.PARTITION_COLUMN)
     (df.withColumn(filters.PARTITION_COLUMN, month)
-     .repartitionByRange(filters.PARTITION_COLUMN, "Date")
+     .hint("rebalance", filters.PARTITION_COLUMN)
+     .sortWithinPartitions(filters.PARTITION_COLUMN, "Date")
      .write.mode("errorifexists").partitionBy(filters.PARTITION_COLUMN).parquet(path))
 
 
@@ -76,8 +80,7 @@ def low_cardinality_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count, type and non-null count of every column of the four tables."""
-    names = ["purchase_lines", "product_master", "customer_master", "upload_rows"]
-    return cleaning.profile_columns({n: read_table(spark, data_dir, n) for n in names})
+    return cleaning.profile_columns({n: read_table(spark, data_dir, n) for n in PROFILED})
 
 
 def orphan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,6 +262,15 @@ def inventory_aging_by_id(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
     return reports.inventory_aging_by_id(clean_lines(spark, data_dir), as_of)
 
 
+def product_sales_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and sales of each product id with the name or names it carries, for finding ids
+    that share a name or changed theirs."""
+    lines = read_table(spark, data_dir, "purchase_lines")
+    per_id = lines.groupBy("ProductID").agg(F.count("*").alias("lines"), exact_sum("FinalAmount").cast("double").alias("sales"))
+    named = joins.attach_product_names(per_id, read_table(spark, data_dir, "product_master"))
+    return named.select("ProductID", "ProductName", "lines", "sales")
+
+
 # ---- customers and approximate reports ---------------------------------------------------
 
 def rfm(spark: SparkSession, data_dir: str) -> DataFrame:

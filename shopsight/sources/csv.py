@@ -11,15 +11,16 @@ MISSING_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN",
                   "null"]
 
 
-def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_sales_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read CSV exports with a header row as text columns, missing-value tokens as null.
 
-    Quoted values may hold commas, doubled quotes and line breaks. A malformed
+    Quoted values may hold commas, doubled quotes and, with ``multi_line``, line breaks. Without
+    it a large file is split over several tasks. A malformed
     file stops the job (``FAILFAST``), as do files whose headers differ in names or order. ``source_file`` comes from a
     ``source_file=<name>`` folder when the exports are laid out that way, else
     from the file name.
     """
-    raw = (spark.read.option("header", True).option("multiLine", True)
+    raw = (spark.read.option("header", True).option("multiLine", multi_line)
            .option("quote", '"').option("escape", '"').option("mode", "FAILFAST")
            .option("inferSchema", False).option("nullValue", None).option("enforceSchema", False)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)

@@ -1,10 +1,14 @@
 """Forecast, segmentation and lifetime-value models against brute-force references."""
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shopsight.models import clv, forecast, prep, segments
+from shopsight.operators import cleaning
+from shopsight.plans import models
 
 
 def test_kneedle_finds_clear_elbow():
@@ -131,3 +135,65 @@ def test_wcss_curve_is_the_same_for_any_partitioning_and_never_rises(spark):
     assert [k for k, _ in curves[0]] == list(range(1, 11))
     assert all(a >= b for (_, a), (_, b) in zip(curves[0], curves[0][1:]))
     assert curves[0][0][1] == pytest.approx(3 * len(rows), rel=1e-4)
+
+
+def test_linear_fit_matches_numpy(spark):
+    """With missing values, a constant column and one that repeats another."""
+    rng = np.random.default_rng(5)
+    x = rng.normal([50.0, -3.0, 2000.0], [10.0, 0.5, 300.0], (600, 3))
+    y = x @ [1.5, 20.0, -0.01] + rng.normal(0, 5, 600)
+    rows = [(float(a), None if i % 6 == 0 else float(b), float(c), 7.0, float(a), float(label), i % 5 == 0)
+            for i, ((a, b, c), label) in enumerate(zip(x, y))]
+    df = spark.createDataFrame(rows, "a double, b double, c double, same double, again double, y double, test boolean")
+    features = ["a", "b", "c", "same", "again"]
+    scaling, coefficients, intercept = prep.fit_linear(df, ~F.col("test"), features, "y")
+    train = df.where("not test").toPandas()
+    filled = train[features].fillna(train[features].median()).assign(b_missing=train.b.isna().astype(float))
+    assert scaling.model_columns == list(filled) == list(coefficients)
+    assert np.allclose([scaling.means[c] for c in filled], filled.mean()) and np.allclose([scaling.stds[c] for c in filled], filled.std(ddof=0))
+    scaled = (filled - filled.mean()) / filled.std(ddof=0).replace(0.0, 1.0)
+    beta, *_ = np.linalg.lstsq(np.column_stack([np.ones(len(scaled)), scaled]), train.y.to_numpy(), rcond=None)
+    assert np.allclose([intercept, *coefficients.values()], beta, atol=1e-6)
+
+
+def test_features_are_numeric_columns_with_values(spark, data_root):
+    rows = models.select_numeric_features(spark, f"{data_root}/odd").collect()
+    assert [tuple(r) for r in rows] == list(enumerate(["Quantity", "DiscountPercent", "CostPrice", "SellingPrice", "StockQuantity", "ReorderLevel"], 1))
+
+
+def test_split_takes_a_fifth_and_repeats_itself(spark, data_root):
+    split = lambda parts: models.train_test_split(spark.newSession(), f"{data_root}/sf0.001").repartition(parts).collect()
+    first, second = (sorted(map(tuple, split(n)), key=repr) for n in (3, 7))
+    assert first == second
+    assert abs(sum(r[-1] for r in first) - 0.2 * len(first)) <= 0.005 * len(first) + 50
+
+
+def test_monthly_forecast_totals_include_empty_months(spark):
+    rows = [("2024-01-05", 10.0, 8.0), ("2024-01-31", 1.0, 2.5), ("2024-04-01", 4.0, 5.0), (None, 99.0, 99.0)]
+    df = spark.createDataFrame(rows, "day string, actual double, predicted double").withColumn("Date", F.to_timestamp_ntz("day"))
+    got = [(str(r.month_end), r.actual, r.predicted) for r in forecast.forecast_monthly(df).collect()]
+    assert got == [("2024-01-31", 11.0, 10.5), ("2024-02-29", 0.0, 0.0), ("2024-03-31", 0.0, 0.0), ("2024-04-30", 4.0, 5.0)]
+
+
+def test_next_day_value_is_the_model_at_average_features(spark):
+    """Amounts follow a line exactly, so the forecast at the averages is that line's value there."""
+    rows = [(f"T{i}", i % 7 + 1.0, 10.0 + i * 7 % 11, dt.datetime(2024, 1, 1) + dt.timedelta(hours=i)) for i in range(300)]
+    df = spark.createDataFrame(rows, "TransactionID string, Quantity double, SellingPrice double, Date timestamp_ntz")
+    df = df.withColumn("FinalAmount", 2 * F.col("Quantity") + 3 * F.col("SellingPrice") + 1)
+    summary = models.forecast_summary_of(df).first()
+    expected = 2 * np.mean([r[1] for r in rows]) + 3 * np.mean([r[2] for r in rows]) + 1
+    assert (summary.train_r2, summary.test_r2, summary.reliability) == (1.0, 1.0, 100.0)
+    assert summary.next_day == dt.date(2024, 1, 14)
+    assert summary.next_day_value == pytest.approx(expected, abs=1e-6)
+
+
+def test_lifetime_value_metrics_by_hand(spark):
+    rows = [(True, 1.0, 1.0), (True, 3.0, 2.0), (False, 0.0, 1.0), (False, 4.0, 4.0), (False, 8.0, 7.0)]
+    scored = spark.createDataFrame(rows, "is_train boolean, Monetary double, CLV_Predicted double")
+    # Training: squared errors 0 and 1 against a variance of 1. Test: 2/3 against 32/3.
+    assert tuple(clv.clv_metrics(scored).first()) == (0.5, 0.9375, 0.67, 0.67, 93.75, "Good")
+
+
+def test_keys_become_text_and_stay_null(spark):
+    df = cleaning.normalize_keys(spark.createDataFrame([(12, None, 1), (None, "c", 2)], "TransactionID long, CustomerID string, n int"))
+    assert [tuple(r) for r in df.collect()] == [("12", None, 1), (None, "c", 2)]
