@@ -9,6 +9,7 @@ number of ids in all shards before it, so any document is found without reading
 
 from __future__ import annotations
 
+import itertools
 import os
 import zlib
 
@@ -54,35 +55,47 @@ class Encoder:
         self.ids, self.used = np.zeros(1 << 20, self.dtype), 0
         self.starts, self.sizes = np.zeros(1 << 18, np.int64), np.zeros(1 << 18, np.int64)
 
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
-        plain = [w for w in words if _MARK not in w]
-        found = self._encode([f" {_MARK} ".join(plain)])[0] if plain else []
-        flat = np.array(found, np.int64)
-        cuts = np.concatenate([[-1], np.flatnonzero(flat == self.mark[0]), [len(flat)]])
-        runs = iter([flat[a + 1:b] for a, b in zip(cuts[:-1], cuts[1:])])
-        for key, word in zip(hashes, words):
-            ids = np.array(self._encode([word])[0], np.int64) if _MARK in word else next(runs)
-            at = len(self.known)
-            if at == len(self.starts):
-                self.starts, self.sizes = (np.concatenate([x, np.zeros_like(x)]) for x in (self.starts, self.sizes))
-            while self.used + len(ids) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-            self.ids[self.used:self.used + len(ids)] = ids
-            self.starts[at], self.sizes[at] = self.used, len(ids)
-            self.used += len(ids)
-            self.known[key] = at
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Encode new words all at once, a mark between them, and remember their ids."""
+        odd = [i for i, w in enumerate(words) if _MARK in w]
+        if odd:  # words that hold the mark itself
+            own = self._encode([words[i] for i in odd])
+            self._remember(hashes[odd], np.array([len(x) for x in own]), np.array(sum(own, []), np.int64))
+            rest = np.delete(np.arange(len(words)), odd)
+            hashes, words = hashes[rest], [words[i] for i in rest]
+        if words:
+            flat = np.array(self._encode([f" {_MARK} ".join(words)])[0], np.int64)
+            marks = np.flatnonzero(flat == self.mark[0])
+            self._remember(hashes, np.diff(np.concatenate([[-1], marks, [len(flat)]])) - 1, np.delete(flat, marks))
+
+    def _remember(self, hashes: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> None:
+        at, ends = len(self.known), self.used + np.cumsum(sizes)
+        while at + len(hashes) > len(self.starts):
+            self.starts, self.sizes = (np.concatenate([x, np.zeros_like(x)]) for x in (self.starts, self.sizes))
+        while self.used + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+        self.ids[self.used:self.used + len(ids)] = ids
+        self.starts[at:at + len(hashes)], self.sizes[at:at + len(hashes)] = ends - sizes, sizes
+        self.used += len(ids)
+        self.known.update(zip(hashes.tolist(), range(at, at + len(hashes))))
+
+    def _places(self, keys: list[int]) -> np.ndarray:
+        """Where the ids of each word are remembered; -1 for new words."""
+        return np.fromiter(map(self.known.get, keys, itertools.repeat(-1)), np.int64, len(keys))
 
     def _words(self, words: Words, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        keys, first, which = np.unique(words.hash, return_index=True, return_inverse=True)
-        if len(self.known) + len(keys) > REMEMBERED_WORDS:
+        distinct, first, which = np.unique(words.hash, return_index=True, return_inverse=True)
+        if len(self.known) + len(distinct) > REMEMBERED_WORDS:
             self._forget()
-        keys = keys.tolist()
-        new = [i for i, k in enumerate(keys) if k not in self.known]
-        if new:
+        keys = distinct.tolist()
+        at = self._places(keys)
+        new = np.flatnonzero(at < 0)
+        if len(new):
             raw = words.data.tobytes()
-            self._learn([keys[i] for i in new],
-                        [raw[words.start[first[i]]:words.end[first[i]]].decode() for i in new])
-        at = np.array([self.known[k] for k in keys], np.int64)[which] if keys else np.zeros(0, np.int64)
+            spans = zip(words.start[first[new]].tolist(), words.end[first[new]].tolist())
+            self._learn(distinct[new], [raw[a:b].decode() for a, b in spans])
+            at = self._places(keys)
+        at = at[which]
         sizes, starts = self.sizes[at], self.starts[at]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         flat = self.ids[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
