@@ -33,8 +33,7 @@ MANTISSA_BITS = 10
 #: Further members, chosen at random, that a bucket's members are compared with. Together they
 #: link most of a group of copies that its smallest id leaves apart.
 HUBS = 3
-#: Members of a bucket are paired by a join up to this count, else in blocks of sketches.
-BLOCK = 64
+#: Members of a bucket that are compared in one task; larger buckets are dealt into such blocks.
 SKETCH_BLOCK = 1024
 
 _INDEX_BITS = np.uint64(REGISTERS.bit_length() - 1)
@@ -135,42 +134,108 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
     return stored(members.join(split.select("bucket", "size"), "bucket"), "near-open")
 
 
-def _likely_in_blocks(members: DataFrame) -> DataFrame:
-    """Likely pairs in buckets of many members (bucket, id, root, size, n_shingles, registers).
-
-    Small documents that share a common passage can meet in one bucket in great numbers. Its
-    members are dealt into blocks, and each two blocks meet in a task of their own, which
-    compares sketches and passes on only the pairs of different components that look similar.
-    """
-    names = ["id", "other"]
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Members dealt so that each two of a bucket meet in one group (bucket, first, second), which
+    no bucket makes larger than two blocks. Groups are sorted within their partition."""
     blocks = F.ceil(F.col("size") / SKETCH_BLOCK).cast("int")
     rows = members.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
     rows = rows.withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    rows = rows.select("bucket", F.least("block", "with").alias("first"), F.greatest("block", "with").alias("second"),
-                       "block", "id", "root", "n_shingles", "registers")
-
-    def compare(table: pa.Table) -> pa.Table:
-        block, ids, root, size = (table[c].to_numpy() for c in ("block", "id", "root", "n_shingles"))
-        sketches = np.frombuffer(b"".join(table["registers"].to_pylist()), "<u2").reshape(-1, REGISTERS)
-        one, two = table["first"][0].as_py(), table["second"][0].as_py()
-        found: list[tuple[int, int]] = []
-        right = np.flatnonzero(block == two)
-        # More registers in use ask for more equal ones, so those of one document give a lower
-        # bound that drops most pairs before the full estimate.
-        columns = np.ascontiguousarray(sketches[right].T)
-        used, share = (sketches != 0).sum(1), SIMILAR_PERCENT / 100
-        least = share * used - 5 * np.sqrt(share * (1 - share) * used)
-        for i in np.flatnonzero(block == one):
-            equal = (columns == sketches[i][:, None]).view(np.uint8).sum(0, dtype=np.uint8)
-            near = right[equal >= least[i]]
-            near = near[(root[near] != root[i])
-                         & (100 * np.minimum(size[near], size[i]) >= SIMILAR_PERCENT * np.maximum(size[near], size[i]))]
-            if len(near):
-                near = near[similar_sketches(sketches[i], sketches[near], size[i], size[near])]
-                found += [(max(int(ids[i]), int(ids[j])), min(int(ids[i]), int(ids[j]))) for j in near]
-        return pa.table([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], names)
-
-    return rows.groupBy("bucket", "first", "second").applyInArrow(compare, "id long, other long")
+    keys = ["bucket", "first", "second"]
+    return (rows.withColumns({"first": F.least("block", "with"), "second": F.greatest("block", "with")}).drop("with", "size")
+            .repartition(*keys).sortWithinPartitions(*keys))
+
+
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, dict[str, np.ndarray], int, int]]:
+    """Every group of a partition dealt by ``_in_blocks``: a table, its columns, and the group's rows in it."""
+    names = ["bucket", "first", "second", "block", "id", "root", "n_shingles"]
+
+    def columns(table: pa.Table) -> dict[str, np.ndarray]:
+        found = {c: table[c].to_numpy() for c in names}
+        return found | {"registers": np.frombuffer(b"".join(table["registers"].to_pylist()), "<u2").reshape(-1, REGISTERS)}
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        table = pa.Table.from_batches([*held, batch])
+        if not len(table):
+            continue
+        values = columns(table)
+        cuts = np.flatnonzero(np.any([values[c][1:] != values[c][:-1] for c in names[:3]], axis=0)) + 1
+        for start, end in zip([0, *cuts[:-1]], cuts):
+            yield table, values, start, end
+        # The last group may go on in the next batch.
+        held = table.slice(cuts[-1] if len(cuts) else 0).to_batches()
+    if held:
+        table = pa.Table.from_batches(held)
+        yield table, columns(table), 0, len(table)
+
+
+def _look_alikes(values: dict[str, np.ndarray], start: int, end: int, part: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """For each row of a group's first block, the rows of its second one with another ``part`` whose
+    sketches look similar. Changes to ``part`` made in between count."""
+    block, size, sketches = (values[c][start:end] for c in ("block", "n_shingles", "registers"))
+    right = np.flatnonzero(block == values["second"][start])
+    # More registers in use ask for more equal ones, so those of one document give a lower
+    # bound that drops most pairs before the full estimate.
+    columns = np.ascontiguousarray(sketches[right].T)
+    used, share = (sketches != 0).sum(1), SIMILAR_PERCENT / 100
+    least = share * used - 5 * np.sqrt(share * (1 - share) * used)
+    for i in np.flatnonzero(block == values["first"][start]):
+        other = np.flatnonzero(part[right] != part[i])
+        if not len(other):
+            continue
+        equal = (columns[:, other] == sketches[i][:, None]).view(np.uint8).sum(0, dtype=np.uint8)
+        near = right[other[equal >= least[i]]]
+        near = near[100 * np.minimum(size[near], size[i]) >= SIMILAR_PERCENT * np.maximum(size[near], size[i])]
+        if len(near):
+            near = near[similar_sketches(sketches[i], sketches[near], size[i], size[near])]
+        if len(near):
+            yield int(i), near
+
+
+def _last_links(members: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (id, other) that join the components still apart in ``members`` (see ``_unsettled``).
+
+    Sketches first tell which members look like one of another component. These meet again
+    with their full shingle sets. A group's links form a forest, at most one for each member,
+    so they never grow with the square of a bucket.
+    """
+    def alike(batches):
+        for _, values, start, end in _groups(batches):
+            found = np.zeros(end - start, bool)
+            for i, near in _look_alikes(values, start, end, values["root"][start:end]):
+                found[i] = True
+                found[near] = True
+            if found.any():
+                yield pa.RecordBatch.from_arrays([pa.array(values[c][start:end][found]) for c in ("bucket", "id")], ["in_bucket", "member"])
+
+    def shingles(batches):
+        for batch in batches:
+            for words in words_of(batch.column("text"), lower=True):
+                sets = [s.tobytes() for s in shingle_sets(words)]
+                yield pa.RecordBatch.from_arrays([batch.column("id").slice(words.row, len(sets)), pa.array(sets, pa.binary())], ["id", "shingles"])
+
+    def forest(batches):
+        for table, values, start, end in _groups(batches):
+            part, ids, sets = values["root"][start:end].copy(), values["id"][start:end], table["shingles"]
+            links = []
+            for i, near in _look_alikes(values, start, end, part):
+                own = np.frombuffer(sets[int(start + i)].as_py(), np.uint64)
+                while len(near):
+                    j, near = near[0], near[1:]
+                    other = np.frombuffer(sets[int(start + j)].as_py(), np.uint64)
+                    both = len(np.intersect1d(own, other, assume_unique=True))
+                    if 100 * both >= SIMILAR_PERCENT * (len(own) + len(other) - both):
+                        links.append((int(ids[i]), int(ids[j])))
+                        part[part == part[j]] = part[i]
+                        near = near[part[near] != part[i]]
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], ["id", "other"])
+
+    rows = members.join(classes.select("id", "n_shingles", "registers"), "id")
+    close = stored(_in_blocks(rows).mapInArrow(alike, "in_bucket long, member long").distinct(), "near-alike")
+    sets = semi_filter(texts, close.select("member").distinct(), "id").mapInArrow(shingles, "id long, shingles binary")
+    rows = rows.join(close, (F.col("bucket") == F.col("in_bucket")) & (F.col("id") == F.col("member")), "left_semi")
+    return _in_blocks(rows.join(sets, "id")).mapInArrow(forest, "id long, other long")
 
 
 def components(links: DataFrame, job: str = "components") -> DataFrame:
@@ -246,11 +311,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     if not found.isEmpty():
         roots = _joined(roots, found)
         members = _unsettled(members, roots)
-    few = members.where(F.col("size") <= BLOCK)
-    others = few.select("bucket", F.col("id").alias("other"), F.col("root").alias("other_root"))
-    pairs = few.join(others, "bucket").where("other < id and root != other_root").select("id", "other")
-    many = members.where(F.col("size") > BLOCK).join(classes.select("id", "n_shingles", "registers"), "id")
-    found = stored(_links(pairs.union(_likely_in_blocks(many)).distinct(), classes, texts), "near-links")
+    found = stored(_last_links(members, classes, texts), "near-links")
     if not found.isEmpty():
         roots = _joined(roots, found)
 

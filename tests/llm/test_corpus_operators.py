@@ -57,8 +57,9 @@ def _shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
 
 
-def test_near_duplicates_match_all_pairs(docs, empty):
-    sets = {i * 3: _shingles(t) for i, t in enumerate(TEXTS)}
+def _components(texts):
+    """Smallest linked id of each text, found by comparing all pairs."""
+    sets = {i: _shingles(t) for i, t in texts.items()}
     root = {d: d for d in sets}
 
     def find(d):
@@ -71,19 +72,38 @@ def test_near_duplicates_match_all_pairs(docs, empty):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                 low, high = sorted((find(a), find(b)))
                 root[high] = low
-    assert _by_id(near_dedup.near_duplicates(docs)) == {d: (len(s), find(d), find(d) == d) for d, s in sets.items()}
+    return {d: (len(s), find(d), find(d) == d) for d, s in sets.items()}
+
+
+def test_near_duplicates_match_all_pairs(docs, empty):
+    assert _by_id(near_dedup.near_duplicates(docs)) == _components({i * 3: t for i, t in enumerate(TEXTS)})
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
-def test_large_buckets_compare_in_blocks(spark):
-    rng = np.random.default_rng(1)
-    base = rng.integers(0, 2**63, 400, dtype=np.uint64)
-    sets = [np.unique(np.concatenate([base[:380], rng.integers(0, 2**63, 20, dtype=np.uint64)])) for _ in range(6)]
-    sets += [np.unique(rng.integers(0, 2**63, 400, dtype=np.uint64)) for _ in range(6)]
-    rows = [(1, i, i, 2500, len(s), r.tobytes()) for i, (s, r) in enumerate(zip(sets, near_dedup.registers(sets)))]
-    frame = spark.createDataFrame(rows, "bucket long, id long, root long, size long, n_shingles long, registers binary")
-    got = {tuple(r) for r in near_dedup._likely_in_blocks(frame).collect()}
-    assert got == {(a, b) for a in range(6) for b in range(a)}
+@pytest.mark.parametrize("block", [1024, 32])
+def test_large_groups_join_by_few_links(spark, monkeypatch, block):
+    """200 copies that drift apart word by word, so that each is similar to a few others only,
+    among texts that share a passage without being similar."""
+    rng = random.Random(11)
+    word = lambda: "".join(rng.choices("abcdefgh", k=6))
+    words, passage, texts = [word() for _ in range(100)], [word() for _ in range(50)], {}
+    for i in range(200):
+        words[rng.randrange(100)] = word()
+        texts[i] = " ".join(words)
+        texts[1000 + i] = " ".join(passage + [word() for _ in range(50)])
+    seen, last_links = [], near_dedup._last_links
+
+    def counted(members, *rest):
+        links = last_links(members, *rest)
+        seen.append((members.count(), links.count()))
+        return links
+
+    monkeypatch.setattr(near_dedup, "_last_links", counted)
+    monkeypatch.setattr(near_dedup, "SKETCH_BLOCK", block)
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    assert _by_id(near_dedup.near_duplicates(frame)) == _components(texts)
+    (members, links), = seen
+    assert 0 < links <= members
 
 
 def test_components_follow_long_chains(spark):
