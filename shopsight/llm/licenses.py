@@ -3,8 +3,9 @@
 Texts are normalised to lower-case words, so line breaks and comment marks don't matter. A notice
 is any stretch of words whose set of adjacent word pairs has a Dice coefficient of ``MIN_DICE`` or
 more with a template's. The best stretch starts and ends with a pair of the template, so only
-places with enough of its pairs close together are compared. All of it runs as Spark expressions
-inside the scan of the documents.
+places with enough of its pairs close together are compared. Licences of one family differ in few
+words, so a notice must also agree with its template in version numbers and in terms such as
+"lesser" or "noncommercial". All of it runs as Spark expressions inside the scan of the documents.
 """
 
 from __future__ import annotations
@@ -18,6 +19,24 @@ from pyspark.sql import functions as F
 
 MIN_DICE = 0.8
 
+#: Words that tell licences of one family apart, besides version numbers.
+TERMS = ("affero", "lesser", "nc", "nd", "noncommercial", "noderivatives", "noderivs", "sa", "sharealike")
+
+_GNU = ("This {work} is free software{stop} you can redistribute it and/or modify it under the terms of the GNU {name} as published "
+        "by the Free Software Foundation{comma} either version {version} of the License, or (at your option) any later version.")
+_GNU_SHORT = "This work is licensed under the GNU {name}, version {version}."
+
+
+def _gnu(name: str, version: str, work: str = "program") -> list[str]:
+    """Short and long notice of a GNU licence; those before version 3 put semicolons."""
+    stop, comma = (":", ",") if version.startswith("3") else (";", ";")
+    return [_GNU_SHORT.format(name=name, version=version), _GNU.format(work=work, stop=stop, comma=comma, name=name, version=version)]
+
+
+def _creative_commons(code: str, name: str) -> list[str]:
+    return [f"Licensed under CC {code} 4.0.", f"This work is licensed under a Creative Commons {name} 4.0 International License."]
+
+
 #: Licence -> usual notices, as their stewards word them.
 TEMPLATES = {
     "Apache-2.0": [
@@ -33,23 +52,26 @@ TEMPLATES = {
         "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and "
         "to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
-        "later version.",
-    ],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
+    "Apache-1.1": ["Licensed under the Apache License, Version 1.1.", "Licensed under the Apache Software License, Version 1.1."],
+    "GPL-1.0": _gnu("General Public License", "1"),
+    "GPL-2.0": _gnu("General Public License", "2"),
+    "GPL-3.0": _gnu("General Public License", "3"),
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1", "library"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "3", "library"),
+    "AGPL-3.0": _gnu("Affero General Public License", "3"),
+    "MPL-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1.",
+                "This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1."],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
             "the following conditions are met:"],
     "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
             "granted, provided that the above copyright notice and this permission notice appear in all copies."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
+    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 }
 
 
@@ -59,6 +81,12 @@ def template_pairs(text: str) -> list[str]:
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
 
 
+def family_marks(pairs: list[str]) -> tuple[list[str], list[str]]:
+    """Words that a notice of the template must hold (numbers and terms), and terms it must not."""
+    words = {w for p in pairs for w in p.split()}
+    return sorted(w for w in words if w.isdigit() or w in TERMS), [t for t in TERMS if t not in words]
+
+
 def telling_words(pairs: list[str]) -> set[str]:
     """Words of a template of which every text that is close enough holds at least one.
 
@@ -108,7 +136,12 @@ def _stretches(template: Column) -> Column:
 
     def starts(own: Column) -> Column:
         enough = F.filter(own, lambda at, i: F.get(own, i + least - 1) - at < reach)
-        return F.filter(F.transform(enough, best), lambda s: s.dice >= MIN_DICE)
+        return F.filter(F.transform(enough, best), lambda s: (s.dice >= MIN_DICE) & agrees(s))
+
+    def agrees(stretch: Column) -> Column:
+        words = F.concat(F.lit(" "), F.array_join(F.slice("pairs", stretch.start + 1, stretch.end - stretch.start + 1), " "), F.lit(" "))
+        holds = lambda w: F.contains(words, F.concat(F.lit(" "), w, F.lit(" ")))
+        return F.forall(template.needs, holds) & ~F.exists(template.bars, holds)
 
     return _let(F.transform(F.filter("hits", lambda h: F.array_contains(known, h.pair)), lambda h: h["at"]), starts)
 
@@ -143,7 +176,9 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     every = sorted({p for _, pairs in known for p in pairs})
     hits = F.filter(F.transform("pairs", lambda p, i: F.when(p.isin(every), F.struct(i.alias("at"), p.alias("pair")))), lambda h: h.isNotNull())
     rows = rows.select("id", "pairs", F.explode(F.array(hits)).alias("hits")).where(F.size("hits") >= fewest)
-    listed = F.array(*[F.struct(F.lit(n).alias("license"), F.array(*map(F.lit, p)).alias("pairs")) for n, p in known])
+    texts_of = lambda words: F.array(*map(F.lit, words)).cast("array<string>")
+    listed = F.array(*[F.struct(F.lit(n).alias("license"), texts_of(p).alias("pairs"), texts_of(needs).alias("needs"), texts_of(bars).alias("bars"))
+                       for n, p in known for needs, bars in [family_marks(p)]])
     rows = _once(rows, F.flatten(F.transform(listed, _stretches)), "stretches").where(F.size("stretches") > 0)
     found = rows.select("id", F.explode(_apart(F.col("stretches"))).alias("notice"))
     return (found.groupBy(F.col("id").alias(id_col), F.col("notice.license").alias("license"))

@@ -301,6 +301,43 @@ def test_licences_inside_other_text(spark):
     assert {tuple(r) for r in got} == {(1, "CC-BY-4.0", 1, 1.0), (2, "MIT", 1, 1.0), (3, "GPL-3.0", 1, 1.0), (3, "CC-BY-SA-4.0", 3, 1.0)}
 
 
+def test_licences_of_one_family_are_told_apart(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the "
+           "Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    by = "This work is licensed under a Creative Commons {} International License."
+    notices = {
+        "GPL-2.0": gnu.format("General Public License", "2"), "GPL-1.0": gnu.format("General Public License", "1"),
+        "GPL-3.0": gnu.format("General Public License", "3"), "LGPL-2.1": gnu.format("Lesser General Public License", "2.1"),
+        "AGPL-3.0": gnu.format("Affero General Public License", "3"), "CC-BY-NC-SA-4.0": "Licensed under CC BY-NC-SA 4.0.",
+        "CC-BY-ND-4.0": by.format("Attribution-NoDerivatives 4.0"), "Apache-1.1": "Licensed under the Apache License, Version 1.1.",
+        "MPL-1.1": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1.",
+        None: by.format("Attribution 3.0"), "": "Licensed under the Apache License, Version 3.0."}
+    rows = [(i, f"Words before. {text} Words after.") for i, text in enumerate(notices.values())]
+    got = licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.license) for r in got} == {(i, name) for i, name in enumerate(notices) if name}
+
+
+def test_notices_are_found_where_any_stretch_is_close(spark):
+    rng, template = random.Random(8), "a b c d e f g h i j k l"
+    texts = []
+    for _ in range(150):
+        words = template.split()
+        for _ in range(rng.randrange(5)):
+            at = rng.randrange(len(words))
+            words[at:at + 1] = rng.choice([["x"], [], [words[at], "y"]])
+        texts.append(" ".join(["z"] * rng.randrange(3) + words + ["b", "c"] * rng.randrange(2)))
+    known, want = set(licenses.template_pairs(template)), set()
+    for i, text in enumerate(texts):
+        words = text.split()
+        pairs = list(zip(words, words[1:]))
+        stretches = [{" ".join(p) for p in pairs[a:b]} for a in range(len(pairs)) for b in range(a + 1, len(pairs) + 1)]
+        if any(10 * 2 * len(s & known) >= 8 * (len(s) + len(known)) for s in stretches):
+            want.add(i)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in licenses.license_notices(rows, templates={"own": [template]}).collect()} == want
+    assert 0 < len(want) < len(texts)
+
+
 def test_pattern_matches_equal_plain_patterns():
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     address = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
