@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -282,6 +283,29 @@ def test_main_text_inside_named_wrappers():
     assert page_text.main_text(f'<main><div class="comments"><article>{prose}</article></div></main>') == ""
 
 
+def test_main_text_keeps_whole_articles():
+    prose = "This is the text of a story that was written for the readers of it and is long."
+    linked = "See <a href=x>the full report of the committee</a>."
+    assert page_text.main_text(f"<form action=x><input><article><p>{prose}</p><p>{linked}</p></article></form>") == (
+        f"{prose}\n\nSee the full report of the committee.")
+    assert page_text.main_text(f"<form><div><p>{prose}</p></div></form>") == prose
+    assert page_text.main_text(f"<p>{prose}</p><form><p>{prose}</p></form>") == prose
+    short = ["The shop is open.", "It sells old maps.", "Come and see them.", "Bring a friend."]
+    page = "<ul><li><a href=x>Home</a></li></ul>" + "".join(f"<p>{s}</p>" for s in short) + "<p><a href=x>Imprint</a></p>"
+    assert page_text.main_text(page) == "\n\n".join(short)
+
+
+@pytest.mark.parametrize("piece", ["<div><i>word ", "<i>word </b>", "<li><div>word ", "<span>word<p>", "<b><div>word</b>"])
+def test_main_text_takes_time_in_proportion(piece):
+    def seconds(n):
+        start = time.process_time()
+        page_text.main_text("<b>" + piece * n)
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(32_000) < 40 * max(seconds(4000), 0.01)
+
+
 def test_licences_and_close_wordings(spark, docs, empty):
     rows = [(1, "Intro\nReleased under the MIT License.\nmore"), (2, "Licensed under CC-BY-NC 4.0"), (3, "No licence here"), (4, None),
             (5, licenses.TEMPLATES["ISC"][0].replace("and/or distribute", "\nand distribute"))]
