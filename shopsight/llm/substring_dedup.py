@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsight.llm.storage import stored
@@ -29,6 +29,8 @@ WINDOW_WORDS = 13
 ANCHOR_WORDS = 7
 #: Words of distinct stretches after which a shard is closed at the next anchor.
 SHARD_WORDS = 200_000
+#: Distinct stretches that a task remembers to leave out repeats.
+HELD_STRETCHES = 50_000
 
 
 def anchors(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -152,44 +154,96 @@ def _kept_sha256(words: Words, row: int, keep: np.ndarray | None) -> str:
 
 
 def _anchor_rows(docs: DataFrame) -> DataFrame:
+    """Anchors of each document, once each: id, anchor and apart.
+
+    Within a batch, the first and last document with an anchor tell the others that it is
+    shared. Those between have their own id in ``apart`` (else null), so that the documents of a
+    very common passage need not meet.
+    """
     def run(batches):
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
+            found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
             for words in words_of(batch.column(1)):
                 starts, keys = anchors(words)
                 first, _ = _runs(starts, keys)
-                row = np.searchsorted(words.first, starts[first], "right") - 1 + words.row
-                yield pa.RecordBatch.from_arrays([pa.array(ids[row]), pa.array(keys[first])], ["id", "anchor"])
+                found.append((ids[np.searchsorted(words.first, starts[first], "right") - 1 + words.row], keys[first]))
+            own, keys = map(np.concatenate, zip(*found))
+            order = np.lexsort((own, keys))
+            own, keys = own[order], keys[order]
+            new_key = np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)]
+            once = new_key | np.concatenate([[True], own[1:] != own[:-1]])[:len(keys)]
+            own, keys, new_key = own[once], keys[once], new_key[once]
+            ends = new_key | np.concatenate([new_key[1:], [True]])[:len(keys)]
+            yield pa.RecordBatch.from_arrays([pa.array(own, pa.int64()), pa.array(keys, pa.int64()), pa.array(own, pa.int64(), mask=ends)],
+                                             ["id", "anchor", "apart"])
+
+    return docs.where("id is not null").mapInArrow(run, "id long, anchor long, apart long")
+
+
+def _shared_anchors(docs: DataFrame) -> DataFrame:
+    """id and those of its anchors that documents with other ids have too."""
+    alike = Window.partitionBy("anchor", "apart")
+    rows = _anchor_rows(docs).select("*", F.min("id").over(alike).alias("low"), F.max("id").over(alike).alias("high"))
+    return rows.where("apart is not null or low < high").select("id", "anchor")
+
+
+def _shared_stretches(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes, str, int, int, int]]:
+    """Stretches of text around shared anchors: anchor, digest, text, id, first word and words."""
+    ids, shared = batch.column(0).to_numpy(), batch.column(2)
+    for words in words_of(batch.column(1)):
+        starts, keys = anchors(words)
+        first, last = _runs(starts, keys)
+        rows = np.searchsorted(words.first, starts[first], "right") - 1
+        raw, seen, listed = words.data.tobytes(), -1, frozenset()
+        for a, b, row in zip(first.tolist(), last.tolist(), rows.tolist()):
+            if row != seen:
+                seen, listed = row, frozenset(shared[words.row + row].as_py())
+            key = int(keys[a])
+            if key in listed:
+                i, j = int(starts[a]), int(starts[b]) + WINDOW_WORDS - 1
+                text = b" ".join(raw[words.start[i]:words.end[j]].split()).decode()
+                yield key, _digest(text), text, int(ids[words.row + row]), i - int(words.first[row]), j - i + 1
+
+
+def _places(affected: DataFrame) -> DataFrame:
+    """Where the stretches stand: stretch_id, id and first word."""
+    def run(batches):
+        for batch in batches:
+            found = [(digest, own, at) for _, digest, _, own, at, _ in _shared_stretches(batch)]
+            columns = zip(*found) if found else ([], [], [])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.binary(), pa.int64(), pa.int64()))],
+                                             ["stretch_id", "id", "at"])
+
+    return affected.mapInArrow(run, "stretch_id binary, id long, at long")
 
-    return docs.where("id is not null").mapInArrow(run, "id long, anchor long")
 
+def _distinct(affected: DataFrame) -> DataFrame:
+    """Each distinct stretch once, with the smallest id that has it, dealt by anchor.
 
-def _stretches(affected: DataFrame) -> DataFrame:
-    """Stretches of text around shared anchors: anchor, digest, text, id and first word."""
-    names = ["anchor", "stretch_id", "stretch", "id", "at"]
+    Repeats are left out before the stretches are dealt, so that the text is shuffled once.
+    """
+    names = ["anchor", "stretch_id", "stretch", "n_words", "id"]
+
+    def rows(held: dict[bytes, list]) -> pa.RecordBatch:
+        columns = zip(*((key, digest, text, size, own) for digest, (key, text, size, own) in held.items())) if held else [[]] * 5
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.binary(), pa.string(), pa.int64(), pa.int64()))], names)
 
     def run(batches):
+        held: dict[bytes, list] = {}
         for batch in batches:
-            ids, shared = batch.column(0).to_numpy(), batch.column(2)
-            for words in words_of(batch.column(1)):
-                starts, keys = anchors(words)
-                first, last = _runs(starts, keys)
-                rows = np.searchsorted(words.first, starts[first], "right") - 1
-                out: list[list] = [[] for _ in names]
-                raw, seen, listed = words.data.tobytes(), -1, frozenset()
-                for a, b, row in zip(first.tolist(), last.tolist(), rows.tolist()):
-                    if row != seen:
-                        seen, listed = row, frozenset(shared[words.row + row].as_py())
-                    key = int(keys[a])
-                    if key in listed:
-                        i, j = int(starts[a]), int(starts[b]) + WINDOW_WORDS - 1
-                        text = b" ".join(raw[words.start[i]:words.end[j]].split()).decode()
-                        for column, value in zip(out, (key, _digest(text), text, int(ids[words.row + row]), i - int(words.first[row]))):
-                            column.append(value)
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                    out, (pa.int64(), pa.binary(), pa.string(), pa.int64(), pa.int64()))], names)
-
-    return affected.mapInArrow(run, "anchor long, stretch_id binary, stretch string, id long, at long")
+            for key, digest, text, own, _, size in _shared_stretches(batch):
+                known = held.setdefault(digest, [key, text, size, own])
+                known[3] = min(known[3], own)
+                if len(held) >= HELD_STRETCHES:
+                    yield rows(held)
+                    held = {}
+        yield rows(held)
+
+    found = affected.mapInArrow(run, "anchor long, stretch_id binary, stretch string, n_words long, id long")
+    return (found.repartition("anchor").groupBy("anchor", "stretch_id")
+            .agg(F.first("stretch").alias("stretch"), F.first("n_words").alias("n_words"), F.min("id").alias("id")))
 
 
 def _searched(distinct: DataFrame) -> DataFrame:
@@ -219,8 +273,7 @@ def _searched(distinct: DataFrame) -> DataFrame:
         if held:
             yield shard(held)
 
-    rows = distinct.select("anchor", "stretch_id", "stretch", "n_words", "id")
-    return rows.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "stretch_id binary, first_ids array<long>")
+    return distinct.sortWithinPartitions("anchor").mapInArrow(run, "stretch_id binary, first_ids array<long>")
 
 
 def _cut(affected: DataFrame) -> DataFrame:
@@ -254,15 +307,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rows that share an id, stays. Rows without an id are neither cut nor a reason to cut.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    entries = _anchor_rows(texts)
-    shared = entries.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("anchor")
-    hits = entries.join(shared, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
+    hits = _shared_anchors(texts).groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
     affected = stored(texts.join(hits, "id").select("id", "text", "anchors"), "passages-affected")
-    rows = _stretches(affected)
-    places = stored(rows.select("stretch_id", "id", "at"), "passages-places")
-    distinct = (rows.groupBy("anchor", "stretch_id").agg(F.min("id").alias("id"), F.first("stretch").alias("stretch"))
-                .withColumn("n_words", (F.length("stretch") - F.length(F.replace("stretch", F.lit(" "))) + 1).cast("long")))
-    firsts = _searched(distinct)
+    places = _places(affected)
+    firsts = _searched(_distinct(affected))
     windows = (places.join(firsts, "stretch_id")
                .select("id", F.filter(F.transform("first_ids", lambda f, i: F.when(f < F.col("id"), F.col("at") + i)),
                                       lambda p: p.isNotNull()).alias("removed")).where(F.size("removed") > 0)
