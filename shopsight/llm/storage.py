@@ -10,11 +10,21 @@ from pyspark.sql import DataFrame
 from shopsight.session import job_dir
 
 
+#: Spark setting that removes a query's shuffle files when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a new shared folder and read it back: its lineage ends there, so
-    later steps neither repeat its work nor depend on the executors that did it."""
-    path = job_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    later steps neither repeat its work nor depend on the executors that did it. The shuffle
+    files behind it are not needed any more and leave the executors' disks."""
+    path, conf = job_dir(df.sparkSession, job), df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

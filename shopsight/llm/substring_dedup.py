@@ -315,6 +315,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                .select("id", F.filter(F.transform("first_ids", lambda f, i: F.when(f < F.col("id"), F.col("at") + i)),
                                       lambda p: p.isNotNull()).alias("removed")).where(F.size("removed") > 0)
                .groupBy("id").agg(F.flatten(F.collect_list("removed")).alias("removed")))
+    windows = stored(windows, "passages-windows")
     cut = _cut(affected.select("id", "text").join(windows, "id")).distinct().toDF("cut_id", "cut_sha", "n_removed", "kept")
     whole = _scan(texts)
     return (whole.join(cut, (F.col("id") == F.col("cut_id")) & (F.col("sha") == F.col("cut_sha")), "left")
