@@ -14,17 +14,21 @@ from shopsight.session import job_dir
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, free_shuffles: bool = False) -> DataFrame:
     """Write ``df`` to a new shared folder and read it back: its lineage ends there, so
-    later steps neither repeat its work nor depend on the executors that did it. The shuffle
-    files behind it are not needed any more and leave the executors' disks."""
+    later steps neither repeat its work nor depend on the executors that did it.
+
+    With ``free_shuffles``, the shuffle files behind it leave the executors' disks at once.
+    """
     path, conf = job_dir(df.sparkSession, job), df.sparkSession.conf
     before = conf.get(SHUFFLE_CLEANUP, "false")
-    conf.set(SHUFFLE_CLEANUP, "true")
+    if free_shuffles:
+        conf.set(SHUFFLE_CLEANUP, "true")
     try:
         df.write.parquet(path)
     finally:
-        conf.set(SHUFFLE_CLEANUP, before)
+        if free_shuffles:
+            conf.set(SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

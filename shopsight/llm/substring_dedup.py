@@ -308,14 +308,14 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     hits = _shared_anchors(texts).groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
-    affected = stored(texts.join(hits, "id").select("id", "text", "anchors"), "passages-affected")
+    affected = stored(texts.join(hits, "id").select("id", "text", "anchors"), "passages-affected", free_shuffles=True)
     places = _places(affected)
     firsts = _searched(_distinct(affected))
     windows = (places.join(firsts, "stretch_id")
                .select("id", F.filter(F.transform("first_ids", lambda f, i: F.when(f < F.col("id"), F.col("at") + i)),
                                       lambda p: p.isNotNull()).alias("removed")).where(F.size("removed") > 0)
                .groupBy("id").agg(F.flatten(F.collect_list("removed")).alias("removed")))
-    windows = stored(windows, "passages-windows")
+    windows = stored(windows, "passages-windows", free_shuffles=True)
     cut = _cut(affected.select("id", "text").join(windows, "id")).distinct().toDF("cut_id", "cut_sha", "n_removed", "kept")
     whole = _scan(texts)
     return (whole.join(cut, (F.col("id") == F.col("cut_id")) & (F.col("sha") == F.col("cut_sha")), "left")
