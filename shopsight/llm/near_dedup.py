@@ -39,6 +39,15 @@ SKETCH_BLOCK = 1024
 _INDEX_BITS = np.uint64(REGISTERS.bit_length() - 1)
 
 
+def _saved(df: DataFrame, job: str) -> DataFrame:
+    """Store ``df`` and have later joins with it sort and merge both sides.
+
+    Spark judges a stored table by its compressed files and overlooks that a row may have an entry
+    for each band, so it would send tables that grow with the corpus whole through the driver.
+    """
+    return stored(df, job).hint("merge")
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
     return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
@@ -131,7 +140,7 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
                .select("bucket", "id", F.coalesce("root", "id").alias("root")))
     split = (members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"),
                                            F.count("*").alias("size")).where("low < high"))
-    return stored(members.join(split.select("bucket", "size"), "bucket"), "near-open")
+    return _saved(members.join(split.select("bucket", "size").hint("merge"), "bucket"), "near-open")
 
 
 def _in_blocks(members: DataFrame) -> DataFrame:
@@ -232,10 +241,10 @@ def _last_links(members: DataFrame, classes: DataFrame, texts: DataFrame) -> Dat
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], ["id", "other"])
 
     rows = members.join(classes.select("id", "n_shingles", "registers"), "id")
-    close = stored(_in_blocks(rows).mapInArrow(alike, "in_bucket long, member long").distinct(), "near-alike")
+    close = _saved(_in_blocks(rows).mapInArrow(alike, "in_bucket long, member long").distinct(), "near-alike")
     sets = semi_filter(texts, close.select("member").distinct(), "id").mapInArrow(shingles, "id long, shingles binary")
     rows = rows.join(close, (F.col("bucket") == F.col("in_bucket")) & (F.col("id") == F.col("member")), "left_semi")
-    return _in_blocks(rows.join(sets, "id")).mapInArrow(forest, "id long, other long")
+    return _in_blocks(rows.join(sets.hint("merge"), "id")).mapInArrow(forest, "id long, other long")
 
 
 def components(links: DataFrame, job: str = "components") -> DataFrame:
@@ -245,17 +254,17 @@ def components(links: DataFrame, job: str = "components") -> DataFrame:
     Alternates large-star and small-star steps, which link every node straight to the
     smallest neighbour it knows, until nothing changes.
     """
-    edges = stored(links.where("id != other").select(F.greatest("id", "other").alias("id"),
+    edges = _saved(links.where("id != other").select(F.greatest("id", "other").alias("id"),
                                                      F.least("id", "other").alias("root")).distinct(), job)
     sign = lambda e: e.agg(F.count("*"), F.sum(F.xxhash64("id", "root").cast("decimal(38,0)"))).first()
     seen = sign(edges)
     while True:
         both = edges.union(edges.select(F.col("root").alias("id"), F.col("id").alias("root")))
-        low = both.groupBy("id").agg(F.least("id", F.min("root")).alias("low"))
+        low = both.groupBy("id").agg(F.least("id", F.min("root")).alias("low")).hint("merge")  # a union drops its parts' hints
         edges = both.join(low, "id").where("root > id").select(F.col("root").alias("id"), F.col("low").alias("root")).distinct()
-        low = edges.groupBy("id").agg(F.min("root").alias("low"))
+        low = edges.groupBy("id").agg(F.min("root").alias("low")).hint("merge")
         edges = edges.join(low, "id").where("root != low").select(F.col("root").alias("id"), F.col("low").alias("root")).union(low)
-        edges = stored(edges.distinct(), job)
+        edges = _saved(edges.distinct(), job)
         now = sign(edges)
         if now == seen:
             return edges
@@ -269,7 +278,7 @@ def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
             .select(F.coalesce("low", "id").alias("id"), F.coalesce("other_low", "other").alias("other")))
     top = components(ends)
     moved = roots.join(top.toDF("root", "top"), "root", "left").select("id", F.coalesce("top", "root").alias("root"))
-    return stored(moved.union(top), "near-roots")
+    return _saved(moved.union(top), "near-roots")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -280,8 +289,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     as one document. A row without an id is never linked; its component_id is null and it is
     kept. Other columns of ``docs`` are ignored.
     """
-    sketches = stored(sketch(docs, id_col, text_col), "near-sketches")
-    classes = stored(sketches.where("n_shingles > 0 and id is not null").groupBy("set_id")
+    sketches = _saved(sketch(docs, id_col, text_col), "near-sketches")
+    classes = _saved(sketches.where("n_shingles > 0 and id is not null").groupBy("set_id")
                      .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"),
                           F.first("registers").alias("registers")), "near-classes")
     width = 2 * BAND_REGISTERS
@@ -291,8 +300,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                .where(F.col("entry.value") != F.lit(bytes(width)))
                .select(F.xxhash64("entry.band", "entry.value").alias("bucket"), "id"))
     shared = entries.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
-    members = stored(entries.join(shared.select("bucket", "hub"), "bucket"), "near-members")
-    texts = stored(semi_filter(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")),
+    members = _saved(entries.join(shared.select("bucket", "hub"), "bucket"), "near-members")
+    texts = _saved(semi_filter(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")),
                                members.select("id").distinct(), "id"), "near-texts")
 
     roots = components(_links(members.where("id != hub").groupBy("id").agg(F.min("hub").alias("other")),
@@ -307,11 +316,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                   for k in range(HUBS)])
              .select("id", F.explode(F.array_distinct(F.array(*[f"hub{k}" for k in range(HUBS)]))).alias("other"))
              .where("other is not null"))
-    found = stored(_links(pairs, classes, texts), "near-links")
+    found = _saved(_links(pairs, classes, texts), "near-links")
     if not found.isEmpty():
         roots = _joined(roots, found)
         members = _unsettled(members, roots)
-    found = stored(_last_links(members, classes, texts), "near-links")
+    found = _saved(_last_links(members, classes, texts), "near-links")
     if not found.isEmpty():
         roots = _joined(roots, found)
 

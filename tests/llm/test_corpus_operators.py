@@ -401,3 +401,21 @@ def test_credentials_without_digits(spark):
     for i, value in enumerate(("correcthorsebattery", "abcdefghijklmnop")):
         at = texts[i].index(value)
         assert found[i][5] == f"credential:{at}:{at + len(value)}"
+
+
+def test_tables_that_grow_with_the_corpus_are_not_broadcast(spark, monkeypatch):
+    """Each document has an entry for every band, which size estimates of its small sketch leave out."""
+    plans, write = [], near_dedup.stored
+
+    def seen(df, job, *args):
+        plans.append((job, df._jdf.queryExecution().executedPlan().toString()))
+        return write(df, job, *args)
+
+    monkeypatch.setattr(near_dedup, "stored", seen)
+    texts = [" ".join(f"w{i // 2}x{j}" for j in range(40)) + f" end{i % 2}" for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    result = near_dedup.near_duplicates(docs)
+    assert {r.doc_id: r.component_id for r in result.collect()} == {i: i // 2 * 2 for i in range(40)}
+    assert {"near-members", "near-texts", "near-roots"} & {job for job, _ in plans}
+    for _, plan in [*plans, ("result", result._jdf.queryExecution().executedPlan().toString())]:
+        assert "BroadcastHashJoin" not in plan
