@@ -8,7 +8,7 @@ import io
 import random
 import re
 
-from shopsight.operators import customers, kpis
+from shopsight.operators import cleaning, customers, joins, kpis
 from shopsight.plans import sales
 
 
@@ -169,3 +169,14 @@ def test_customer_values_meet_the_master_with_one_row_per_customer(spark, data_r
             lines = [line.strip(" :+-") for line in plan.splitlines()]
             joins = [i for i, line in enumerate(lines) if line.startswith("Join Inner, (CustomerID")]
             assert joins and all(any(x.startswith("Aggregate") for x in lines[i + 1:i + 3]) for i in joins)
+
+
+def test_text_counts_of_the_star_join_equal_those_of_its_lines(spark):
+    """Made-up tables with repeated and unknown ids and null texts."""
+    lines = spark.createDataFrame([(c, p, m) for c, p, m in [("A", 1, "Cash"), ("A", 1, None), ("B", 2, "Card"), ("C", 1, "Card"), (None, 1, "Cash"), ("A", 9, "Cash")]],
+                                  "CustomerID string, ProductID long, PaymentMethod string")
+    products = spark.createDataFrame([(1, "Soap", None), (1, "Soap bar", "Care"), (2, "Tea", "Food")], "ProductID long, ProductName string, Category string")
+    masters = spark.createDataFrame([("A", "Ann", "x"), ("A", "Ann", None), ("B", "Bo", "y")], "CustomerID string, CustomerName string, Location string")
+    joined = joins.star_join(lines, products, masters)
+    want = cleaning.text_counts(joined, [c for c in cleaning.MODE_FILLED if c in joined.columns])
+    assert sorted(map(tuple, cleaning.star_text_counts(lines, products, masters).collect())) == sorted(map(tuple, want.collect()))
