@@ -180,3 +180,9 @@ def test_text_counts_of_the_star_join_equal_those_of_its_lines(spark):
     joined = joins.star_join(lines, products, masters)
     want = cleaning.text_counts(joined, [c for c in cleaning.MODE_FILLED if c in joined.columns])
     assert sorted(map(tuple, cleaning.star_text_counts(lines, products, masters).collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_drop_invalid_dates_sends_lines_to_the_customers_without_product_columns(spark, data_root):
+    plan = sales.drop_invalid_dates(spark, f"{data_root}/odd")._jdf.queryExecution().optimizedPlan().toString()
+    first = next(line for line in plan.splitlines() if "Join Inner" in line)
+    assert "ProductID" in first and "CustomerID" not in first
