@@ -192,3 +192,9 @@ def test_filter_date_range_sends_lines_to_the_customers_without_product_columns(
     plan = sales.filter_date_range(spark, f"{data_root}/odd")._jdf.queryExecution().optimizedPlan().toString()
     first = next(line for line in plan.splitlines() if "Join Inner" in line)
     assert "ProductID" in first and "CustomerID" not in first
+
+
+def test_line_profit_sends_lines_to_the_customers_without_product_columns(spark, data_root):
+    plan = sales.line_profit(spark, f"{data_root}/odd")._jdf.queryExecution().optimizedPlan().toString()
+    first = next(line for line in plan.splitlines() if "Join Inner" in line)
+    assert "ProductID" in first and "CustomerID" not in first
