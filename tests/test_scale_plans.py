@@ -198,3 +198,13 @@ def test_line_profit_sends_lines_to_the_customers_without_product_columns(spark,
     plan = sales.line_profit(spark, f"{data_root}/odd")._jdf.queryExecution().optimizedPlan().toString()
     first = next(line for line in plan.splitlines() if "Join Inner" in line)
     assert "ProductID" in first and "CustomerID" not in first
+
+
+def test_clean_lines_are_stored_without_a_shuffle(spark, data_root, tmp_path, monkeypatch):
+    """The typed table already holds each month's lines together."""
+    plans, sort = [], type(spark.range(0)).sortWithinPartitions
+    monkeypatch.setattr(type(spark.range(0)), "sortWithinPartitions",
+                        lambda df, *by: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or sort(df, *by))
+    clean = sales.star_clean_load(spark, f"{data_root}/odd", str(tmp_path / "out"))
+    assert ["RebalancePartitions" in plan for plan in plans] == [True, False]
+    assert clean.count() == sales.joined_lines(spark, f"{data_root}/odd").count()
