@@ -27,15 +27,10 @@ def measure_totals(lines: DataFrame) -> DataFrame:
                                     *[F.count(c).alias(f"n__{c}") for c in MEAN_FILLED])
 
 
-def text_counts(lines: DataFrame) -> DataFrame:
-    """Per load month and text column: how often each value occurs."""
-    values = F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in MODE_FILLED]))
-    return (lines.select(MONTH, values).where("value is not null").groupBy(MONTH, "column", "value").agg(F.count("*").alias("n")))
-
-
 def fills_by_month(totals: DataFrame, counts: DataFrame) -> DataFrame:
     """One row per month of ``totals`` with each filled column's value: over this month and all before it, the
-    mean of a measure and the most frequent text, the smallest on ties."""
+    mean of a measure and the most frequent text, the smallest on ties. ``counts`` has the months' text values
+    (see ``cleaning.star_text_counts``)."""
     so_far = Window.orderBy(MONTH)  # one row per month
     means = [(F.sum(f"sum__{c}").over(so_far).cast("double") / F.nullif(F.sum(f"n__{c}").over(so_far), F.lit(0))).alias(c)
              for c in MEAN_FILLED]
@@ -48,8 +43,9 @@ def fills_by_month(totals: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def fill_months(lines: DataFrame, fills: DataFrame) -> DataFrame:
-    """Lines with the nulls of measures and texts filled by their load month's row of ``fills``."""
+    """Lines with the nulls of measures and texts filled by their load month's row of ``fills``, which has
+    one row per month and so is small enough to send to every task."""
     filled = MEAN_FILLED + MODE_FILLED
     own = fills.select(F.col(MONTH).alias("month"), F.struct(*filled).alias("fills"))
-    return lines.join(own, F.col(MONTH).eqNullSafe(F.col("month"))).select(*[
+    return lines.join(F.broadcast(own), F.col(MONTH).eqNullSafe(F.col("month"))).select(*[
         F.coalesce(F.col(c), F.col("fills")[c]).alias(c) if c in filled else F.col(c) for c in lines.columns])

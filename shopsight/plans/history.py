@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.operators import history, joins
+from shopsight.operators import cleaning, history, joins
 from shopsight.session import job_dir
 from shopsight.sources.tables import SalesTables, read_star
 from shopsight.streaming.sinks import read_sink
@@ -41,7 +41,8 @@ def load_new_months(spark: SparkSession, tables: SalesTables, table_dir: str) ->
     elif known:  # the bare column lets Spark skip files and row groups of other months
         new = new & (F.col("IngestedAt") >= F.lit(min(known)).cast("timestamp_ntz"))
     batch = f"load-{uuid.uuid4().hex}"
-    lines = history.with_load_month(joins.star_join(arrivals.where(new).drop(history.MONTH), *tables[1:]))
+    arrived = arrivals.where(new)
+    lines = history.with_load_month(joins.star_join(arrived.drop(history.MONTH), *tables[1:]))
 
     def added(name: str, rows: DataFrame) -> DataFrame:
         rows.write.mode("errorifexists").parquet(f"{table_dir}/{name}/batch={batch}")
@@ -49,7 +50,8 @@ def load_new_months(spark: SparkSession, tables: SalesTables, table_dir: str) ->
         earlier = _stored(spark, f"{table_dir}/{name}", log)
         return stored if earlier is None else stored.unionByName(earlier)
 
-    totals, counts = added("_totals", history.measure_totals(lines)), added("_counts", history.text_counts(lines))
+    totals = added("_totals", history.measure_totals(lines))
+    counts = added("_counts", cleaning.star_text_counts(arrived, *tables[1:], by=[history.MONTH]))
     # Rebalancing gives each month's files a fair size, and a large month several.
     (history.fill_months(lines, history.fills_by_month(totals, counts)).hint("rebalance", history.MONTH)
      .write.mode("errorifexists").partitionBy(history.MONTH).parquet(f"{table_dir}/lines/batch={batch}"))
