@@ -13,7 +13,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shopsight.functions.exprs import SALE_TIME_FORMATS, parse_sale_time, plain_number, require_columns
 from shopsight.operators.cleaning import impute, is_id_column
@@ -128,8 +127,3 @@ def merge_uploads(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     kept = (stored.join(uploads, ["source_file", "uploaded_at"], "left_anti")
             .select(*batch.columns))
     return latest_upload_rows(kept.unionByName(batch))
-
-
-def with_types(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Cast ``df`` to ``schema`` by name (used when reading stored versions back)."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -24,6 +24,14 @@ def test_unit_price_survives_next_to_cost(spark):
     assert schema.standardize_columns(df).columns == ["CostPrice", "UnitPrice"]
 
 
+def test_each_upload_row_is_stored_once(spark, data_root, tmp_path):
+    from shopsight.plans import uploads as upload_jobs
+    typed = upload_jobs.typed_rows(spark, f"{data_root}/sf0.001")
+    upload_jobs.apply_uploads(spark, typed, str(tmp_path / "stored"), batch_unit="quarter")
+    stored = spark.read.option("recursiveFileLookup", True).schema(typed.schema).parquet(str(tmp_path / "stored" / "rows"))
+    assert _sorted(stored) == _sorted(typed.where("TransactionID IS NOT NULL"))
+
+
 def test_missing_transaction_id_is_named(spark):
     df = spark.createDataFrame([("C1",)], "cust_id string")
     with pytest.raises(ValueError, match="TransactionID"):
