@@ -8,7 +8,8 @@ files present, stops, and on the next run resumes from the checkpoint.
 
 No watermark is set, so a late line always updates its own day or customer;
 the state is bounded by the number of days (fixed time span) or customers.
-Distinct counts use ``dropDuplicates`` state and an exactly-once file sink.
+Distinct customers use ``dropDuplicates`` state and an exactly-once file sink. Order ids grow
+without end, so they are no state: each batch stores its own, and reading counts them once.
 """
 
 from __future__ import annotations
@@ -86,13 +87,13 @@ def update_running_kpis(spark: SparkSession, source_dir: str, state_dir: str,
                        F.count(F.lit(1)).alias("lines")).withColumn("k", F.lit(0))
     customers = lines.where(F.col("CustomerID").isNotNull()).select("CustomerID") \
         .dropDuplicates(["CustomerID"])
-    orders = lines.where(F.col("TransactionID").isNotNull()).select("TransactionID") \
-        .dropDuplicates(["TransactionID"])
+    orders = lines.where(F.col("TransactionID").isNotNull()).select("TransactionID")
     _run(_start(totals, "update", f"{state_dir}/checkpoint/totals",
                 foreach=batch_upsert(f"{state_dir}/totals")),
          _start(customers, "append", f"{state_dir}/checkpoint/customers",
                 path=f"{state_dir}/customers"),
-         _start(orders, "append", f"{state_dir}/checkpoint/orders", path=f"{state_dir}/orders"))
+         _start(orders, "append", f"{state_dir}/checkpoint/order_ids",
+                foreach=batch_upsert(f"{state_dir}/order_ids", distinct=True)))
     compact(spark, f"{state_dir}/totals", ["k"], _TOTALS)
     return running_kpis_table(spark, state_dir)
 
@@ -103,8 +104,8 @@ def running_kpis_table(spark: SparkSession, state_dir: str) -> DataFrame:
     totals = totals.agg(F.max("sales").alias("sales"))  # at most one row; one row when empty
     customers = read_sink(spark, f"{state_dir}/customers", "CustomerID string").agg(
         F.count(F.lit(1)).alias("n")).scalar()
-    orders = read_sink(spark, f"{state_dir}/orders", "TransactionID string").agg(
-        F.count(F.lit(1)).alias("n")).scalar()
+    orders = read_sink(spark, f"{state_dir}/order_ids", "TransactionID string").agg(
+        F.count_distinct("TransactionID").alias("n")).scalar()
     sales = F.coalesce(F.col("sales"), F.lit(0).cast(MONEY))
     return (totals.withColumns({"customers": customers, "orders": orders})
             .select(bround2(sales).alias("total_sales"),
@@ -123,10 +124,11 @@ def update_customer_state(spark: SparkSession, source_dir: str, state_dir: str,
         F.min("Date").alias("first_date"), F.max("Date").alias("last_date"),
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.col("FinalAmount").cast(MONEY)).alias("spend"))
-    pairs = lines.select("CustomerID", "TransactionID").dropDuplicates(["CustomerID", "TransactionID"])
+    pairs = lines.where(F.col("TransactionID").isNotNull()).select("CustomerID", "TransactionID")
     _run(_start(state, "update", f"{state_dir}/checkpoint/state",
                 foreach=batch_upsert(f"{state_dir}/state")),
-         _start(pairs, "append", f"{state_dir}/checkpoint/orders", path=f"{state_dir}/orders"))
+         _start(pairs, "append", f"{state_dir}/checkpoint/order_ids",
+                foreach=batch_upsert(f"{state_dir}/order_ids", distinct=True)))
     compact(spark, f"{state_dir}/state", ["CustomerID"], _STATE)
     return customer_state_table(spark, state_dir)
 
@@ -134,9 +136,8 @@ def update_customer_state(spark: SparkSession, source_dir: str, state_dir: str,
 def customer_state_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """The stored per-customer state."""
     state = latest_by_key(spark, f"{state_dir}/state", ["CustomerID"], _STATE)
-    orders = (read_sink(spark, f"{state_dir}/orders", "CustomerID string, TransactionID string")
-              .where(F.col("TransactionID").isNotNull())
-              .groupBy("CustomerID").agg(F.count(F.lit(1)).alias("orders")))
+    orders = (read_sink(spark, f"{state_dir}/order_ids", "CustomerID string, TransactionID string")
+              .groupBy("CustomerID").agg(F.count_distinct("TransactionID").alias("orders")))
     return (state.join(orders, "CustomerID", "left")
             .select("CustomerID", "first_date", "last_date",
                     F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),

@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def batch_upsert(table_dir: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch's rows under ``batch_id=<id>``."""
+def batch_upsert(table_dir: str, distinct: bool = False) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each batch's rows, or its ``distinct`` ones, under ``batch_id=<id>``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex
-        batch.write.mode("errorifexists").parquet(
+        (batch.distinct() if distinct else batch).write.mode("errorifexists").parquet(
             f"{table_dir}/batch_id={batch_id}/attempt={attempt}")
     return write
 

@@ -65,7 +65,7 @@ def test_daily_sales_updates_earlier_days_across_restart(spark, feed):
     assert again == got
 
 
-def test_running_kpis_and_customer_state(spark, feed):
+def test_running_kpis_and_customer_state(spark, feed, tmp_path):
     src, state = feed
     _deliver(spark, FIRST, src)
     purchases.update_running_kpis(spark, src, state + "/kpis")
@@ -73,6 +73,7 @@ def test_running_kpis_and_customer_state(spark, feed):
     _deliver(spark, SECOND, src)
     k = purchases.update_running_kpis(spark, src, state + "/kpis").first()
     rows = FIRST + SECOND
+    assert not (tmp_path / "state/kpis/checkpoint/order_ids/state").exists()  # order ids are no streaming state
     total = sum(Decimal(str(r[6])) for r in rows if r[6] is not None)
     orders = len({r[0] for r in rows})
     assert (k.total_sales, k.customers, k.orders) == (float(total.quantize(Decimal("0.01"), "ROUND_HALF_EVEN")), 3, orders)
